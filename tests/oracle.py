@@ -1,0 +1,52 @@
+"""Compare a Spark result with the same question asked in SQL through DuckDB."""
+
+import math
+import os
+
+import duckdb
+
+TABLES = ["harvest_pages", "channel_requests", "channels", "playlists", "videos",
+          "video_comments"]
+
+
+def duck(data_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(r) for r in cur.fetchall()]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def rows_of(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def assert_same(df, data_dir, sql, ordered=False):
+    cols, expected = duck(data_dir, sql)
+    expected = [tuple(_norm(v) for v in r) for r in expected]
+    got = rows_of(df)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    if not ordered:
+        got, expected = sorted(got, key=_key), sorted(expected, key=_key)
+    assert len(got) == len(expected), (len(got), len(expected))
+    for g, e in zip(got, expected):
+        assert g == e, (g, e)
