@@ -44,7 +44,7 @@ def digits_to_bigint(col: Column) -> Column:
 def date_before_t(col: Column) -> Column:
     """The ``yyyy-MM-dd`` date before the first ``T`` of an API timestamp, else null."""
     day = F.substring_index(col, "T", 1)
-    return F.when(day.rlike(ISO_DATE), F.try_to_date(day, F.lit("yyyy-MM-dd")))
+    return F.when(day.rlike(ISO_DATE), F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def strip_space(col: Column) -> Column:
