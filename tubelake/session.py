@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,9 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "before running jobs that stage data")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "before running jobs that stage data")
+        # A single-machine session has no shared storage to name; use a
+        # fresh local folder for this session only.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tubelake-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
