@@ -67,21 +67,25 @@ CHANNEL_COLUMNS = ["channel_id", "channel_name", "description", "uploads_playlis
                    "video_count", "view_count", "subscriber_count"]
 
 
+def channels_from_items(items: DataFrame) -> DataFrame:
+    return (items.where(F.col("reason").isNull())
+            .select("harvest_id", "request_key", "page_no", "pos", *CHANNEL_COLUMNS))
+
+
 def extract_channels(landed: DataFrame) -> DataFrame:
     """Typed channel rows of items that have every required field."""
-    return (channel_items(landed).where(F.col("reason").isNull())
-            .select("harvest_id", "request_key", "page_no", "pos", *CHANNEL_COLUMNS))
+    return channels_from_items(channel_items(landed))
 
 
 # --- uploads lists --------------------------------------------------------------
 
-def uploads_of_channels(landed: DataFrame) -> DataFrame:
+def uploads_of_channels(channel_items: DataFrame) -> DataFrame:
     """Per harvest and channel id, the uploads playlist of its first channel item.
 
     Only the uploads id is needed here; other fields may be missing, as the
     harvester asks for the uploads list with its own channel request.
     """
-    it = channel_items(landed).where(F.col("channel_id").isNotNull()
+    it = channel_items.where(F.col("channel_id").isNotNull()
                                      & F.col("uploads_playlist_id").isNotNull())
     return (it.groupBy("harvest_id", "channel_id")
             .agg(F.min(F.struct("page_no", "pos", "request_key", "uploads_playlist_id"))
@@ -90,8 +94,9 @@ def uploads_of_channels(landed: DataFrame) -> DataFrame:
                     F.col("_first.uploads_playlist_id").alias("uploads_playlist_id")))
 
 
-def _upload_items(landed: DataFrame, status: DataFrame) -> DataFrame:
-    """Items of read uploads-list pages with the list cut before the first bad item."""
+def upload_items(landed: DataFrame, status: DataFrame) -> DataFrame:
+    """Items of read uploads-list pages with their list position and the list's
+    first item without a video id (``_bad``)."""
     rows = P.read_pages(landed, status, "playlistItems")
     it = (_items(rows, "playlistItems")
           .withColumn("video_id", F.col("j.snippet.resourceId.videoId")))
@@ -104,7 +109,16 @@ def _upload_items(landed: DataFrame, status: DataFrame) -> DataFrame:
     tagged = (it.join(first_bad, chain, "left")
               .join(offsets, [*chain, "page_no"], "left")
               .withColumn("position", (F.col("offset") + F.col("pos")).cast("int")))
-    return tagged
+    return tagged.select(*PAGE_KEY, "pos", "fetched_at", "video_id", "position", "_bad")
+
+
+def upload_ids_from_items(uploads: DataFrame, channel_items: DataFrame) -> DataFrame:
+    kept = uploads.where(F.col("_bad").isNull()
+                         | (F.struct("page_no", "pos") < F.col("_bad")))
+    chan = uploads_of_channels(channel_items).withColumnRenamed("uploads_playlist_id",
+                                                               "request_key")
+    return (kept.join(chan, ["harvest_id", "request_key"])
+            .select("harvest_id", "channel_id", "position", "video_id"))
 
 
 def extract_upload_ids(landed: DataFrame, status: DataFrame) -> DataFrame:
@@ -112,19 +126,13 @@ def extract_upload_ids(landed: DataFrame, status: DataFrame) -> DataFrame:
 
     Repeated ids stay; the list ends before the first item without a video id.
     """
-    tagged = _upload_items(landed, status)
-    kept = tagged.where(F.col("_bad").isNull()
-                        | (F.struct("page_no", "pos") < F.col("_bad")))
-    chan = uploads_of_channels(landed).withColumnRenamed("uploads_playlist_id", "request_key")
-    return (kept.join(chan, ["harvest_id", "request_key"])
-            .select("harvest_id", "channel_id", "position", "video_id"))
+    return upload_ids_from_items(upload_items(landed, status), channel_items(landed))
 
 
-def upload_list_rejects(landed: DataFrame, status: DataFrame) -> DataFrame:
+def upload_list_rejects(uploads: DataFrame, channel_items: DataFrame) -> DataFrame:
     """The item that ends each channel's uploads list early."""
-    tagged = _upload_items(landed, status)
-    ending = tagged.where(F.struct("page_no", "pos") == F.col("_bad"))
-    lists = (uploads_of_channels(landed).select(
+    ending = uploads.where(F.struct("page_no", "pos") == F.col("_bad"))
+    lists = (uploads_of_channels(channel_items).select(
         "harvest_id", F.col("uploads_playlist_id").alias("request_key")).distinct())
     return (ending.join(lists, ["harvest_id", "request_key"], "left_semi")
             .select("harvest_id", "resource", "request_key", "page_no", "pos",
@@ -178,14 +186,18 @@ def video_items(landed: DataFrame) -> DataFrame:
         _reason(required, [(published, day)] + [(raw[k], typed[k]) for k in raw]).alias("reason"))
 
 
-def extract_videos(landed: DataFrame, upload_ids: DataFrame) -> DataFrame:
-    """Typed video rows of valid items whose (channel, video) is in the uploads list."""
+def videos_from_items(items: DataFrame, upload_ids: DataFrame) -> DataFrame:
     listed = upload_ids.select("harvest_id", "channel_id", "video_id")
-    return (video_items(landed).where(F.col("reason").isNull())
+    return (items.where(F.col("reason").isNull())
             .join(listed, ["harvest_id", "channel_id", "video_id"], "left_semi")
             .select("harvest_id", "page_no", "pos", "fetched_at", *VIDEO_COLUMNS))
 
 
+def extract_videos(landed: DataFrame, upload_ids: DataFrame) -> DataFrame:
+    """Typed video rows of valid items whose (channel, video) is in the uploads list."""
+    return videos_from_items(video_items(landed), upload_ids)
+
+
 # --- comments -----------------------------------------------------------------
 
 COMMENT_COLUMNS = ["comment_id", "video_id", "author_name", "text", "published_date"]
@@ -215,14 +227,18 @@ def comment_items(landed: DataFrame, limit: int = 100) -> DataFrame:
         _reason(required, [(published, day)]).alias("reason"))
 
 
-def extract_comments(landed: DataFrame, upload_ids: DataFrame, limit: int = 100) -> DataFrame:
-    """Top-level comments of listed videos' first comment page, at most ``limit`` each."""
+def comments_from_items(items: DataFrame, upload_ids: DataFrame) -> DataFrame:
     listed = upload_ids.select("harvest_id", "video_id")
-    return (comment_items(landed, limit).where(F.col("reason").isNull())
+    return (items.where(F.col("reason").isNull())
             .join(listed, ["harvest_id", "video_id"], "left_semi")
             .select("harvest_id", "pos", *COMMENT_COLUMNS))
 
 
+def extract_comments(landed: DataFrame, upload_ids: DataFrame, limit: int = 100) -> DataFrame:
+    """Top-level comments of listed videos' first comment page, at most ``limit`` each."""
+    return comments_from_items(comment_items(landed, limit), upload_ids)
+
+
 # --- playlists ----------------------------------------------------------------
 
 PLAYLIST_COLUMNS = ["playlist_id", "title", "channel_id", "channel_name", "published_date",
@@ -249,10 +265,14 @@ def playlist_items(landed: DataFrame, status: DataFrame) -> DataFrame:
         _reason(required, [(published, day), (raw_count, count)]).alias("reason"))
 
 
+def playlists_from_items(items: DataFrame) -> DataFrame:
+    return (items.where(F.col("reason").isNull())
+            .select("harvest_id", "request_key", "page_no", "pos", *PLAYLIST_COLUMNS))
+
+
 def extract_playlists(landed: DataFrame, status: DataFrame) -> DataFrame:
     """Typed playlist rows; a bad item is skipped and the rest of the page stays."""
-    return (playlist_items(landed, status).where(F.col("reason").isNull())
-            .select("harvest_id", "request_key", "page_no", "pos", *PLAYLIST_COLUMNS))
+    return playlists_from_items(playlist_items(landed, status))
 
 
 # --- rejects ------------------------------------------------------------------
@@ -270,20 +290,18 @@ def _failed(rows: DataFrame) -> DataFrame:
                        F.lit("request_failed").alias("reason"))
 
 
-def extract_rejects(landed: DataFrame, status: DataFrame, limit: int = 100) -> DataFrame:
-    """Every failed request and every dropped item, with a reason.
+def rejects_from_items(landed: DataFrame, status: DataFrame, items: dict) -> DataFrame:
+    """Failed requests and tagged items into one reject table (see :func:`extract_rejects`).
 
-    Failed requests are the pages a harvester asked for: every channels and
-    videos page, each first comment page, and in a paged list the failed page
-    that ended it.  Uploads lists report only the item that ended the list, and
-    only lists a channel item pointed to.
+    ``items`` maps ``channels``, ``playlistItems``, ``videos``, ``commentThreads``
+    and ``playlists`` to their tagged items.
     """
     res = F.col("resource")
     direct = landed.where(~F.col("good") & (res.isin("channels", "videos")
                                             | ((res == "commentThreads")
                                                & (F.col("page_no") == 0))))
     chain_fail = P.failed_chain_pages(status.where(res.isin("playlistItems", "playlists")))
-    lists = (uploads_of_channels(landed).select(
+    lists = (uploads_of_channels(items["channels"]).select(
         "harvest_id", F.col("uploads_playlist_id").alias("request_key"))
         .withColumn("resource", F.lit("playlistItems")).distinct())
     pl_fail = chain_fail.where(res == "playlists")
@@ -293,15 +311,35 @@ def extract_rejects(landed: DataFrame, status: DataFrame, limit: int = 100) -> D
         _failed(direct),
         _failed(pl_fail),
         _failed(up_fail),
-        _item_rejects(channel_items(landed), "channel_id"),
-        upload_list_rejects(landed, status),
-        _item_rejects(video_items(landed), "video_id"),
-        _item_rejects(comment_items(landed, limit), "thread_id"),
-        _item_rejects(playlist_items(landed, status), "playlist_id"),
+        _item_rejects(items["channels"], "channel_id"),
+        upload_list_rejects(items["playlistItems"], items["channels"]),
+        _item_rejects(items["videos"], "video_id"),
+        _item_rejects(items["commentThreads"], "thread_id"),
+        _item_rejects(items["playlists"], "playlist_id"),
     ]
     return reduce(DataFrame.unionByName, [p.select(*REJECT_COLUMNS) for p in parts])
 
 
+def tagged_items(landed: DataFrame, status: DataFrame, limit: int = 100) -> dict:
+    """Every resource's typed items tagged with a reason, by resource name."""
+    return {"channels": channel_items(landed),
+            "playlistItems": upload_items(landed, status),
+            "videos": video_items(landed),
+            "commentThreads": comment_items(landed, limit),
+            "playlists": playlist_items(landed, status)}
+
+
+def extract_rejects(landed: DataFrame, status: DataFrame, limit: int = 100) -> DataFrame:
+    """Every failed request and every dropped item, with a reason.
+
+    Failed requests are the pages a harvester asked for: every channels and
+    videos page, each first comment page, and in a paged list the failed page
+    that ended it.  Uploads lists report only the item that ended the list, and
+    only lists a channel item pointed to.
+    """
+    return rejects_from_items(landed, status, tagged_items(landed, status, limit))
+
+
 def reject_reason_summary(rejects: DataFrame) -> DataFrame:
     """Rejects per harvest, resource and reason, with the request keys they touch."""
     return (rejects.groupBy("harvest_id", "resource", "reason")

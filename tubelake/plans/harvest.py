@@ -1,29 +1,48 @@
-"""One harvest's extraction, sharing a single deduplication of its pages."""
+"""One harvest's extraction, sharing a single deduplication and item parse."""
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tubelake.operators import extract as X
 from tubelake.operators import pages as P
+from tubelake.schemas import PAGE_KEY
+
+_ITEM_KEYS = [*PAGE_KEY, "pos", "fetched_at"]
+
+
+def pack_items(items: dict[str, DataFrame]) -> DataFrame:
+    """All resources' tagged items in one table: shared keys plus one struct per resource."""
+    parts = []
+    for resource, df in items.items():
+        payload = [c for c in df.columns if c not in _ITEM_KEYS]
+        parts.append(df.select(*_ITEM_KEYS, F.struct(*payload).alias(f"_{resource}")))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def unpack_items(packed: DataFrame, resources: list[str]) -> dict[str, DataFrame]:
+    return {r: packed.where(F.col("resource") == r).select(*_ITEM_KEYS, f"_{r}.*")
+            for r in resources}
 
 
 class HarvestExtraction:
     """Lazily built extraction results over one set of landed pages.
 
-    ``pages`` are raw landed rows; every result shares the same deduplicated
-    ``landed`` plan and chain status, so Spark can reuse their exchanges.
-    Call :meth:`staged` to write the deduplicated pages once and continue from
-    the written copy, which also cuts the lineage.
+    ``pages`` are raw landed rows.  Every result derives from one deduplicated
+    ``landed`` plan, one chain status and one validated item set per resource,
+    so kept rows and rejects always agree.  :meth:`staged` writes those once
+    and continues from the written copy, which also cuts the lineage.
     """
 
-    def __init__(self, pages: DataFrame, limit: int = 100, landed: DataFrame | None = None):
+    RESOURCES = ["channels", "playlistItems", "videos", "commentThreads", "playlists"]
+
+    def __init__(self, pages: DataFrame, limit: int = 100, **preset: DataFrame):
         self.pages = pages
         self.limit = limit
-        if landed is not None:
-            self.__dict__["landed"] = landed
+        self.__dict__.update(preset)
 
     @cached_property
     def landed(self) -> DataFrame:
@@ -33,37 +52,58 @@ class HarvestExtraction:
     def status(self) -> DataFrame:
         return P.chain_status(self.landed)
 
+    @cached_property
+    def items(self) -> dict[str, DataFrame]:
+        return X.tagged_items(self.landed, self.status, self.limit)
+
     @cached_property
     def channel_items(self) -> DataFrame:
-        return X.channel_items(self.landed)
+        return self.items["channels"]
 
     @cached_property
     def channels(self) -> DataFrame:
-        return X.extract_channels(self.landed)
+        return X.channels_from_items(self.items["channels"])
 
     @cached_property
     def upload_ids(self) -> DataFrame:
-        return X.extract_upload_ids(self.landed, self.status)
+        return X.upload_ids_from_items(self.items["playlistItems"], self.items["channels"])
 
     @cached_property
     def videos(self) -> DataFrame:
-        return X.extract_videos(self.landed, self.upload_ids)
+        return X.videos_from_items(self.items["videos"], self.upload_ids)
 
     @cached_property
     def comments(self) -> DataFrame:
-        return X.extract_comments(self.landed, self.upload_ids, self.limit)
+        return X.comments_from_items(self.items["commentThreads"], self.upload_ids)
 
     @cached_property
     def playlists(self) -> DataFrame:
-        return X.extract_playlists(self.landed, self.status)
+        return X.playlists_from_items(self.items["playlists"])
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return X.extract_rejects(self.landed, self.status, self.limit)
+        return X.rejects_from_items(self.landed, self.status, self.items)
 
     def staged(self, path: str) -> "HarvestExtraction":
-        """Write the deduplicated pages to ``path`` and extract from that copy."""
+        """Write pages, chain status, tagged items and upload lists below ``path``
+        and return an extraction that reads them back."""
         spark = self.pages.sparkSession
-        self.landed.write.mode("overwrite").partitionBy("resource").parquet(path)
-        return HarvestExtraction(self.pages, self.limit,
-                                 landed=spark.read.parquet(path))
+        self.landed.write.mode("overwrite").partitionBy("resource").parquet(f"{path}/landed")
+        landed = spark.read.parquet(f"{path}/landed")
+        self.status.write.mode("overwrite").parquet(f"{path}/status")
+        status = spark.read.parquet(f"{path}/status")
+        (pack_items(X.tagged_items(landed, status, self.limit))
+         .write.mode("overwrite").partitionBy("resource").parquet(f"{path}/items"))
+        items = unpack_items(spark.read.parquet(f"{path}/items"), self.RESOURCES)
+        X.upload_ids_from_items(items["playlistItems"], items["channels"]).write.mode(
+            "overwrite").parquet(f"{path}/upload_ids")
+        return HarvestExtraction.from_staged(self.pages, path, self.limit)
+
+    @classmethod
+    def from_staged(cls, pages: DataFrame, path: str, limit: int = 100) -> "HarvestExtraction":
+        """The extraction written by :meth:`staged` at ``path``."""
+        spark = pages.sparkSession
+        return cls(pages, limit, landed=spark.read.parquet(f"{path}/landed"),
+                   status=spark.read.parquet(f"{path}/status"),
+                   items=unpack_items(spark.read.parquet(f"{path}/items"), cls.RESOURCES),
+                   upload_ids=spark.read.parquet(f"{path}/upload_ids"))
