@@ -24,7 +24,9 @@ def pages_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extraction(spark: SparkSession, data_dir: str, limit: int = 100) -> HarvestExtraction:
-    return HarvestExtraction(pages_of(spark, data_dir), limit=limit)
+    """Extraction over the folder's landed pages, deduplicated once into a run folder."""
+    return HarvestExtraction(pages_of(spark, data_dir), limit=limit,
+                             work_dir=new_run_dir(spark, "extraction"))
 
 
 def dedup_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,18 +39,35 @@ class HarvestExtraction:
 
     RESOURCES = ["channels", "playlistItems", "videos", "commentThreads", "playlists"]
 
-    def __init__(self, pages: DataFrame, limit: int = 100, **preset: DataFrame):
+    def __init__(self, pages: DataFrame, limit: int = 100, work_dir: str | None = None,
+                 **preset: DataFrame):
         self.pages = pages
         self.limit = limit
+        self.work_dir = work_dir
         self.__dict__.update(preset)
 
+    def _written(self, df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
+        """``df`` written once below ``work_dir`` and read back, when a folder is given.
+
+        Every use of the deduplicated pages pushes different filters into it,
+        so without this each use would scan and shuffle the landed pages again.
+        """
+        if self.work_dir is None:
+            return df
+        path = f"{self.work_dir}/{name}"
+        w = df.write.mode("overwrite")
+        if partition:
+            w = w.partitionBy(partition)
+        w.parquet(path)
+        return self.pages.sparkSession.read.parquet(path)
+
     @cached_property
     def landed(self) -> DataFrame:
-        return P.landed_pages(self.pages, with_body=False)
+        return self._written(P.landed_pages(self.pages, with_body=False), "landed", "resource")
 
     @cached_property
     def status(self) -> DataFrame:
-        return P.chain_status(self.landed)
+        return self._written(P.chain_status(self.landed), "status")
 
     @cached_property
     def items(self) -> dict[str, DataFrame]:
