@@ -192,3 +192,80 @@ def extract(rows, limit=100):
         playlists.add((h, k, p, pos, text(req[0]), text(req[1]), text(req[2]), text(req[3]), d, n))
     return {"channels": channels, "upload_ids": upload_ids, "videos": videos,
             "comments": comments, "playlists": playlists, "pages": pages, "read": read}
+
+
+def rejects(rows, limit=100):
+    """Failed requests and dropped items, as (harvest, resource, key, page, pos, item_id, reason)."""
+    pages = dedup(rows)
+    read, stop = chains(pages)
+    out = set()
+    for (h, res, k, p), row in pages.items():
+        if row["good"]:
+            continue
+        if res in ("channels", "videos") or (res == "commentThreads" and p == 0):
+            out.add((h, res, k, p, None, None, "request_failed"))
+    uploads = {}
+    for (h, _r, k, p), pos, it, _row in items(pages, "channels"):
+        cid = text(get(it, "id"))
+        u = text(get(it, "contentDetails", "relatedPlaylists", "uploads"))
+        if cid is not None and u is not None:
+            uploads.setdefault((h, cid), []).append(((p, pos, k), u))
+    lists = {(h, min(v)[1]) for (h, _c), v in uploads.items()}
+    for (h, res, k), (p, ended) in stop.items():
+        if res == "commentThreads" or (res == "playlistItems" and (h, k) not in lists):
+            continue
+        row = pages.get((h, res, k, p))
+        if row is not None and not row["good"] and (ended == "failed" or p == 0):
+            out.add((h, res, k, p, None, None, "request_failed"))
+
+    def reason(required, parsed):
+        if any(v is None for v in required):
+            return "missing_field"
+        if any(ok is None for ok in parsed):
+            return "bad_value"
+        return None
+
+    for (h, res, k, p), pos, it, _row in items(pages, "channels"):
+        counts = [get(it, "statistics", f) for f in ("videoCount", "viewCount", "subscriberCount")]
+        req = [get(it, "id"), get(it, "snippet", "title"), get(it, "snippet", "description"),
+               get(it, "contentDetails", "relatedPlaylists", "uploads"), *counts]
+        r = reason(req, [counter(c) for c in counts])
+        if r:
+            out.add((h, res, k, p, pos, text(get(it, "id")), r))
+    first_bad = {}
+    for key, pos, it, _row in items(pages, "playlistItems", read):
+        if text(get(it, "snippet", "resourceId", "videoId")) is None:
+            chain = (key[0], key[2])
+            first_bad[chain] = min(first_bad.get(chain, (key[3], pos)), (key[3], pos))
+    for (h, k), (p, pos) in first_bad.items():
+        if (h, k) in lists:
+            out.add((h, "playlistItems", k, p, pos, None, "missing_field"))
+    for (h, res, k, p), pos, it, _row in items(pages, "videos"):
+        stats = get(it, "statistics")
+        req = [get(it, "id"), get(it, "snippet", "title"), get(it, "snippet", "description"),
+               get(it, "snippet", "publishedAt"), get(it, "snippet", "thumbnails", "default", "url"),
+               stats, get(it, "contentDetails", "duration")]
+        stats = stats if isinstance(stats, dict) else {}
+        parsed = [day(req[3])] + [0 if stats.get(f) is None else counter(stats.get(f))
+                                  for f in ("viewCount", "likeCount", "favoriteCount",
+                                            "commentCount")]
+        r = reason(req, parsed)
+        if r:
+            out.add((h, res, k, p, pos, text(get(it, "id")), r))
+    for (h, res, k, p), pos, it, _row in items(pages, "commentThreads"):
+        if p != 0 or pos >= limit:
+            continue
+        top = get(it, "snippet", "topLevelComment")
+        req = [get(top, "id"), get(top, "snippet", "authorDisplayName"),
+               get(top, "snippet", "textOriginal"), get(top, "snippet", "publishedAt")]
+        r = reason(req, [day(req[3])])
+        if r:
+            out.add((h, res, k, p, pos, text(get(it, "id")), r))
+    for (h, res, k, p), pos, it, _row in items(pages, "playlists", read):
+        req = [get(it, "id"), get(it, "snippet", "title"), get(it, "snippet", "channelId"),
+               get(it, "snippet", "channelTitle"), get(it, "snippet", "publishedAt"),
+               get(it, "contentDetails", "itemCount")]
+        r = reason(req, [day(req[4]), counter(req[5])])
+        if r:
+            out.add((h, res, k, p, pos, text(get(it, "id")), r))
+    return out

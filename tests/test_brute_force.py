@@ -37,3 +37,9 @@ def test_extractor_matches(both, name):
     x, b = both
     df = x.videos.drop("fetched_at") if name == "videos" else getattr(x, name)
     assert as_set(df) == b[name]
+
+
+def test_rejects_match(both):
+    x, b = both
+    rows = [r.asDict() for r in x.pages.collect()]
+    assert as_set(x.rejects) == brute.rejects(rows)

@@ -106,3 +106,25 @@ def test_classify_reasons_in_order(spark):
                  classify(rows, "playlists", stored, avail).collect())
     assert got == [(1, 0, "loaded"), (1, 1, "repeated_key"), (1, 2, "null_key"),
                    (1, 3, "orphan"), (1, 4, "already_stored"), (2, 0, "already_stored")]
+
+
+def test_upsert_replaces_older_copies_and_is_idempotent(spark, sf01):
+    from tubelake.jobs.harvest import extraction
+    from tubelake.plans.upsert import merge_latest_videos
+    from tubelake.sources.tables import read_table
+    stored = read_table(spark, sf01, "videos")
+    rows = extraction(spark, sf01).videos
+    once = merge_latest_videos(stored, rows)
+    twice = merge_latest_videos(once, rows)
+    a = sorted(tuple(r) for r in once.collect())
+    assert a == sorted(tuple(r) for r in twice.collect())
+    ids = [r[0] for r in a]
+    assert len(ids) == len(set(ids))
+    latest = {}
+    for r in rows.collect():
+        k = (-r.harvest_id, r.channel_id, r.page_no, r.pos)
+        if r.video_id not in latest or k < latest[r.video_id][0]:
+            latest[r.video_id] = (k, r.view_count)
+    merged = {r.video_id: r.view_count for r in once.collect()}
+    assert all(merged[v] == c for v, (_k, c) in latest.items())
+    assert set(merged) == set(ids) | set(latest)
