@@ -269,3 +269,63 @@ def rejects(rows, limit=100):
         if r:
             out.add((h, res, k, p, pos, text(get(it, "id")), r))
     return out
+
+
+TABLES = ["channels", "playlists", "videos", "video_comments"]
+PARENT = {"playlists": "channels", "videos": "channels", "video_comments": "videos"}
+REJECT_TABLE = {"channels": "channels", "playlists": "playlists", "playlistItems": "videos",
+                "videos": "videos", "commentThreads": "video_comments"}
+
+
+def load_rows(ex):
+    """Per table: (harvest, order, key, parent, batch) of every extracted row."""
+    owner = {}
+    for h, c, _pos, v in ex["upload_ids"]:
+        owner[(h, v)] = min(owner.get((h, v), c), c)
+    return {
+        "channels": [(r[0], (r[1], r[2], r[3]), r[4], None, "") for r in ex["channels"]],
+        "playlists": [(r[0], (r[1], r[2], r[3]), r[4], r[6], r[1]) for r in ex["playlists"]],
+        "videos": [(r[0], (r[4], r[1], r[2]), r[3], r[4], r[4]) for r in ex["videos"]],
+        "video_comments": [(r[0], (r[3], r[1]), r[2], r[3], owner[(r[0], r[3])])
+                           for r in ex["comments"]],
+    }
+
+
+def load(rows, stored_keys, policy="quarantine", limit=100):
+    """Harvest by harvest, table by table, as the original loader ran; returns counts."""
+    ex = extract(rows, limit)
+    table_rows = load_rows(ex)
+    stored = {t: set(stored_keys[t]) for t in TABLES}
+    harvests = sorted({k[0] for k in ex["pages"]})
+    rej = {}
+    for r in rejects(rows, limit):
+        key = (r[0], REJECT_TABLE[r[1]])
+        rej[key] = rej.get(key, 0) + 1
+    counts = set()
+    for h in harvests:
+        for t in TABLES:
+            mine = sorted((r for r in table_rows[t] if r[0] == h), key=lambda r: r[1])
+            seen, outcome = set(), []
+            for _h, _o, key, parent, batch in mine:
+                if key is None:
+                    o = "null_key"
+                elif key in stored[t]:
+                    o = "already_stored"
+                elif key in seen:
+                    o = "repeated_key"
+                elif parent is not None and parent not in stored[PARENT[t]]:
+                    o = "orphan"
+                else:
+                    o = "loaded"
+                if key is not None:
+                    seen.add(key)
+                outcome.append((key, batch, o))
+            if policy == "abort_batch":
+                bad = {b for _k, b, o in outcome if o != "loaded"}
+                outcome = [(k, b, "batch_aborted" if o == "loaded" and b in bad else o)
+                           for k, b, o in outcome]
+            loaded = [k for k, _b, o in outcome if o == "loaded"]
+            stored[t] |= set(loaded)
+            counts.add((h, t, len(outcome), len(loaded), len(outcome) - len(loaded),
+                        rej.get((h, t), 0)))
+    return counts, stored

@@ -43,3 +43,16 @@ def test_rejects_match(both):
     x, b = both
     rows = [r.asDict() for r in x.pages.collect()]
     assert as_set(x.rejects) == brute.rejects(rows)
+
+
+@pytest.mark.parametrize("policy", ["quarantine", "abort_batch"])
+def test_harvest_load_matches(spark, sf01, policy):
+    from tubelake.jobs import warehouse as W
+    from tubelake.schemas import WAREHOUSE_TABLES
+    pages = read_table(spark, sf01, "harvest_pages")
+    rows = [r.asDict() for r in pages.collect()]
+    given = {t: [r[0] for r in read_table(spark, sf01, t).select(WAREHOUSE_TABLES[t][1]).collect()]
+             for t in WAREHOUSE_TABLES}
+    want, stored = brute.load(rows, given, policy)
+    job = W.harvest_ingest if policy == "quarantine" else W.harvest_ingest_abort_batch
+    assert as_set(job(spark, sf01)) == want
