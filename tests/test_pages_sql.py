@@ -2,6 +2,7 @@ import pytest
 
 from oracle import assert_same
 from tubelake.jobs import harvest as jobs
+from tubelake.jobs import warehouse as loads
 from tubelake.operators import pages_sql as S
 
 CASES = [
@@ -21,6 +22,16 @@ CASES = [
     ("harvest_coverage", S.HARVEST_COVERAGE_SQL),
     ("check_primary_keys", S.CHECK_PRIMARY_KEYS_SQL),
     ("check_foreign_keys", S.CHECK_FOREIGN_KEYS_SQL),
+    ("extract_rejects", S.EXTRACT_REJECTS_SQL),
+    ("reject_reason_summary", S.REJECT_REASON_SUMMARY_SQL),
+]
+
+LOAD_CASES = [
+    ("load_channels", S.LOAD_CHANNELS_SQL),
+    ("load_playlists", S.LOAD_PLAYLISTS_SQL),
+    ("load_videos", S.LOAD_VIDEOS_SQL),
+    ("load_comments", S.LOAD_COMMENTS_SQL),
+    ("harvest_ingest", S.HARVEST_INGEST_SQL),
 ]
 
 
@@ -29,3 +40,10 @@ CASES = [
 def test_page_job_matches_sql(spark, request, name, sql, which):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(jobs, name)(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("name,sql", LOAD_CASES, ids=[c[0] for c in LOAD_CASES])
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_load_matches_sql(spark, request, name, sql, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(getattr(loads, name)(spark, data_dir), data_dir, sql)

@@ -310,3 +310,150 @@ WHERE c.entity <> 'channels' AND c.parent_key IS NOT NULL
                                                        WHERE channel_id IS NOT NULL))
   AND NOT (c.entity = 'comments' AND c.parent_key IN (SELECT video_id FROM videos
                                                       WHERE video_id IS NOT NULL))"""
+
+
+_MISSING = "CASE WHEN {missing} THEN 'missing_field' WHEN {bad} THEN 'bad_value' END"
+
+
+def _reason(required: list[str], parsed: list[tuple[str, str]]) -> str:
+    missing = " OR ".join(f"{c} IS NULL" for c in required)
+    bad = " OR ".join(f"({raw} IS NOT NULL AND {val} IS NULL)" for raw, val in parsed)
+    return _MISSING.format(missing=missing, bad=bad)
+
+
+_CH_COUNTS = [f"item->>'$.statistics.{c}'" for c in ("videoCount", "viewCount", "subscriberCount")]
+_V_COUNTS = [f"item->>'$.statistics.{c}'" for c in _VIDEO_COUNTERS]
+_TOP = "item->>'$.snippet.topLevelComment"
+
+REJECTS_CTE = ROWS_CTE + f""",
+lists AS (SELECT DISTINCT harvest_id, uploads AS request_key FROM ch),
+rejects AS (
+  SELECT harvest_id, resource, request_key, page_no, CAST(NULL AS INTEGER) AS pos,
+         CAST(NULL AS VARCHAR) AS item_id, 'request_failed' AS reason
+  FROM d WHERE NOT good AND (resource IN ('channels', 'videos')
+                             OR (resource = 'commentThreads' AND page_no = 0))
+  UNION ALL
+  SELECT m.harvest_id, m.resource, m.request_key, m.page_no, NULL, NULL, 'request_failed'
+  FROM m LEFT JOIN ends e ON e.harvest_id = m.harvest_id AND e.resource = m.resource
+    AND e.request_key = m.request_key
+  WHERE m.resource IN ('playlists', 'playlistItems') AND NOT m.good
+    AND ((e.ended_by = 'failed' AND m.page_no = e.last_page + 1) OR m.page_no = 0)
+    AND (m.resource = 'playlists'
+         OR (m.harvest_id, m.request_key) IN (SELECT harvest_id, request_key FROM lists))
+  UNION ALL
+  SELECT * FROM (
+    SELECT harvest_id, resource, request_key, page_no, pos, item->>'$.id',
+           {_reason(["item->>'$.id'", "item->>'$.snippet.title'", "item->>'$.snippet.description'",
+                     "item->>'$.contentDetails.relatedPlaylists.uploads'", *_CH_COUNTS],
+                    [(c, _count(c)) for c in _CH_COUNTS])} AS reason
+    FROM items WHERE resource = 'channels') WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT ui.harvest_id, 'playlistItems', ui.request_key, ui.page_no, ui.pos, NULL, 'missing_field'
+  FROM ui JOIN cut ON cut.harvest_id = ui.harvest_id AND cut.request_key = ui.request_key
+    AND ui.position = cut.bad
+  WHERE (ui.harvest_id, ui.request_key) IN (SELECT harvest_id, request_key FROM lists)
+  UNION ALL
+  SELECT * FROM (
+    SELECT harvest_id, resource, request_key, page_no, pos, item->>'$.id',
+           {_reason(["item->>'$.id'", "item->>'$.snippet.title'", "item->>'$.snippet.description'",
+                     "item->>'$.snippet.publishedAt'", "item->>'$.snippet.thumbnails.default.url'",
+                     "CASE WHEN json_type(item, '$.statistics') <> 'NULL' THEN 1 END",
+                     "item->>'$.contentDetails.duration'"],
+                    [("item->>'$.snippet.publishedAt'", _date("item->>'$.snippet.publishedAt'"))]
+                    + [(c, _count(c)) for c in _V_COUNTS])} AS reason
+    FROM items WHERE resource = 'videos') WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT * FROM (
+    SELECT harvest_id, resource, request_key, page_no, pos, item->>'$.id',
+           {_reason([f"{_TOP}.id'", f"{_TOP}.snippet.authorDisplayName'",
+                     f"{_TOP}.snippet.textOriginal'", f"{_TOP}.snippet.publishedAt'"],
+                    [(f"{_TOP}.snippet.publishedAt'",
+                      _date(f"{_TOP}.snippet.publishedAt'"))])} AS reason
+    FROM items WHERE resource = 'commentThreads' AND page_no = 0 AND pos < 100)
+  WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT * FROM (
+    SELECT i.harvest_id, i.resource, i.request_key, i.page_no, i.pos, item->>'$.id',
+           {_reason(["item->>'$.id'", "item->>'$.snippet.title'", "item->>'$.snippet.channelId'",
+                     "item->>'$.snippet.channelTitle'", "item->>'$.snippet.publishedAt'",
+                     "item->>'$.contentDetails.itemCount'"],
+                    [("item->>'$.snippet.publishedAt'", _date("item->>'$.snippet.publishedAt'")),
+                     ("item->>'$.contentDetails.itemCount'",
+                      _count("item->>'$.contentDetails.itemCount'"))])} AS reason
+    FROM items i JOIN chain_read c ON c.harvest_id = i.harvest_id AND c.resource = i.resource
+      AND c.request_key = i.request_key AND c.page_no = i.page_no
+    WHERE i.resource = 'playlists') WHERE reason IS NOT NULL)"""
+
+EXTRACT_REJECTS_SQL = f"WITH {REJECTS_CTE} SELECT * FROM rejects"
+
+REJECT_REASON_SUMMARY_SQL = f"""
+WITH {REJECTS_CTE}
+SELECT harvest_id, resource, reason, COUNT(*) AS n_rejects,
+       COUNT(DISTINCT request_key) AS n_request_keys
+FROM rejects GROUP BY harvest_id, resource, reason"""
+
+
+def _classify(rows: str, key: str, order: str, stored: str, parent: str | None,
+              avail: str | None) -> str:
+    """Quarantine outcomes of ``rows`` as one SELECT: the same key rules, all harvests at once."""
+    parent_ok = "TRUE" if parent is None else (
+        f"(r.{parent} IS NULL OR r.{parent} IN (SELECT k FROM {avail} WHERE h <= r.harvest_id))")
+    return f"""(
+  WITH r0 AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY harvest_id, {key} ORDER BY {order}) AS rn
+              FROM {rows}),
+  r AS (SELECT r.*, {key} IN (SELECT {key} FROM {stored} WHERE {key} IS NOT NULL) AS st,
+               {parent_ok} AS pok FROM r0 AS r),
+  loads AS (SELECT {key}, MIN(harvest_id) AS lh FROM r
+            WHERE {key} IS NOT NULL AND NOT st AND rn = 1 AND pok GROUP BY {key})
+  SELECT r.*, CASE WHEN r.{key} IS NULL THEN 'null_key'
+                   WHEN r.st THEN 'already_stored'
+                   WHEN loads.lh < r.harvest_id THEN 'already_stored'
+                   WHEN r.rn > 1 THEN 'repeated_key'
+                   WHEN NOT r.pok THEN 'orphan' ELSE 'loaded' END AS outcome
+  FROM r LEFT JOIN loads ON loads.{key} = r.{key})"""
+
+
+LOADS_CTE = REJECTS_CTE + f""",
+o_channels AS {_classify("channel_rows", "channel_id", "request_key, page_no, pos", "channels",
+                         None, None)},
+avail_channels AS (SELECT channel_id AS k, -9223372036854775808 AS h FROM channels
+                   UNION ALL SELECT channel_id, harvest_id FROM o_channels WHERE outcome = 'loaded'),
+o_playlists AS {_classify("playlist_rows", "playlist_id", "request_key, page_no, pos", "playlists",
+                          "channel_id", "avail_channels")},
+o_videos AS {_classify("video_rows", "video_id", "channel_id, page_no, pos", "videos",
+                       "channel_id", "avail_channels")},
+avail_videos AS (SELECT video_id AS k, -9223372036854775808 AS h FROM videos
+                 UNION ALL SELECT video_id, harvest_id FROM o_videos WHERE outcome = 'loaded'),
+o_comments AS {_classify("comment_rows", "comment_id", "video_id, pos", "video_comments",
+                         "video_id", "avail_videos")}"""
+
+LOAD_CHANNELS_SQL = (f"WITH {LOADS_CTE} SELECT harvest_id, request_key, page_no, pos, channel_id, "
+                     "outcome FROM o_channels")
+LOAD_PLAYLISTS_SQL = (f"WITH {LOADS_CTE} SELECT harvest_id, request_key, page_no, pos, playlist_id, "
+                      "channel_id, outcome FROM o_playlists")
+LOAD_VIDEOS_SQL = (f"WITH {LOADS_CTE} SELECT harvest_id, channel_id, page_no, pos, video_id, "
+                   "outcome FROM o_videos")
+LOAD_COMMENTS_SQL = (f"WITH {LOADS_CTE} SELECT harvest_id, video_id, pos, comment_id, outcome "
+                     "FROM o_comments")
+
+HARVEST_INGEST_SQL = f"""
+WITH {LOADS_CTE},
+per AS (
+  SELECT harvest_id, 'channels' AS table_name, outcome FROM o_channels
+  UNION ALL SELECT harvest_id, 'playlists', outcome FROM o_playlists
+  UNION ALL SELECT harvest_id, 'videos', outcome FROM o_videos
+  UNION ALL SELECT harvest_id, 'video_comments', outcome FROM o_comments),
+rj AS (SELECT harvest_id, CASE resource WHEN 'channels' THEN 'channels'
+                                        WHEN 'playlists' THEN 'playlists'
+                                        WHEN 'commentThreads' THEN 'video_comments'
+                                        ELSE 'videos' END AS table_name, COUNT(*) AS n
+       FROM rejects GROUP BY 1, 2),
+grid AS (SELECT h.harvest_id, t.table_name FROM (SELECT DISTINCT harvest_id FROM harvest_pages) h,
+         (VALUES ('channels'), ('playlists'), ('videos'), ('video_comments')) t(table_name))
+SELECT g.harvest_id, g.table_name, COUNT(p.outcome) AS extracted_rows,
+       COUNT(p.outcome) FILTER (WHERE p.outcome = 'loaded') AS loaded_rows,
+       COUNT(p.outcome) FILTER (WHERE p.outcome <> 'loaded') AS refused_rows,
+       CAST(COALESCE(MAX(rj.n), 0) AS BIGINT) AS rejected_items
+FROM grid g LEFT JOIN per p ON p.harvest_id = g.harvest_id AND p.table_name = g.table_name
+LEFT JOIN rj ON rj.harvest_id = g.harvest_id AND rj.table_name = g.table_name
+GROUP BY g.harvest_id, g.table_name"""
