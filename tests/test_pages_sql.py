@@ -1,6 +1,6 @@
 import pytest
 
-from oracle import assert_same
+from sql_compare import assert_same
 from tubelake.jobs import harvest as jobs
 from tubelake.jobs import warehouse as loads
 from tubelake.operators import pages_sql as S

@@ -1,6 +1,6 @@
 import pytest
 
-from oracle import assert_same
+from sql_compare import assert_same
 from tubelake.jobs import reports as jobs
 from tubelake.operators import integrity, reports, requests, views
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tubelake.functions.columns import duration_seconds, folded, strip_space
 
-# Seconds of an ISO 8601 duration, in SQL (used by several reference queries).
+# Seconds of an ISO 8601 duration, in SQL (used by several statements below).
 DURATION_SECONDS_SQL = r"""
 CASE WHEN regexp_full_match({c}, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?$')
       AND regexp_matches({c}, '[0-9]') THEN
