@@ -293,12 +293,18 @@ def load_rows(ex):
 
 def load(rows, stored_keys, policy="quarantine", limit=100):
     """Harvest by harvest, table by table, as the original loader ran; returns counts."""
-    ex = extract(rows, limit)
+    counts, stored = load_from(extract(rows, limit), stored_keys, policy,
+                               rejects(rows, limit))
+    return counts, stored
+
+
+def load_from(ex, stored_keys, policy="quarantine", reject_rows=()):
+    """The load of already extracted rows ``ex`` (see :func:`load`)."""
     table_rows = load_rows(ex)
     stored = {t: set(stored_keys[t]) for t in TABLES}
     harvests = sorted({k[0] for k in ex["pages"]})
     rej = {}
-    for r in rejects(rows, limit):
+    for r in reject_rows:
         key = (r[0], REJECT_TABLE[r[1]])
         rej[key] = rej.get(key, 0) + 1
     counts = set()

@@ -56,3 +56,46 @@ def test_harvest_load_matches(spark, sf01, policy):
     want, stored = brute.load(rows, given, policy)
     job = W.harvest_ingest if policy == "quarantine" else W.harvest_ingest_abort_batch
     assert as_set(job(spark, sf01)) == want
+
+
+def test_landed_items_are_the_landed_json(both):
+    import json
+    x, b = both
+    got = {}
+    for r in P.landed_page_items(x.landed).collect():
+        got[(r.harvest_id, r.resource, r.request_key, r.page_no, r.pos)] = (
+            json.loads(r.item), r.next_page_token)
+    want = {}
+    for key, row in b["pages"].items():
+        if row["good"]:
+            for pos, item in enumerate(row["parsed"].get("items") or []):
+                want[key + (pos,)] = (item, row["parsed"].get("nextPageToken"))
+    assert got == want
+
+
+def test_migration_loads_only_the_requested_channels(spark, sf01):
+    from pyspark.sql import functions as F
+    from tubelake.jobs import warehouse as W
+    from tubelake.operators.requests import parse_channel_ids
+    from tubelake.schemas import WAREHOUSE_TABLES
+    req = read_table(spark, sf01, "channel_requests")
+    first = req.agg(F.min("request_id")).first()[0]
+    ids = {r.channel_id for r in parse_channel_ids(req.where(F.col("request_id") == first))
+           .collect() if r.channel_id}
+    pages = read_table(spark, sf01, "harvest_pages")
+    rows = [r.asDict() for r in pages.collect()]
+    ex = brute.extract(rows)
+    listed = {(h, v) for h, c, _p, v in ex["upload_ids"] if c in ids}
+    keep = {
+        "channels": {r for r in ex["channels"] if r[4] in ids},
+        "playlists": {r for r in ex["playlists"] if r[1] in ids},
+        "videos": {r for r in ex["videos"] if r[4] in ids},
+        "comments": {r for r in ex["comments"] if (r[0], r[3]) in listed},
+    }
+    given = {t: [r[0] for r in read_table(spark, sf01, t).select(WAREHOUSE_TABLES[t][1]).collect()]
+             for t in WAREHOUSE_TABLES}
+    got = {(r.harvest_id, r.table_name): (r.extracted_rows, r.loaded_rows)
+           for r in W.migrate_requested_channels(spark, sf01).collect()}
+    restricted = dict(ex, **keep)
+    want_counts, _ = brute.load_from(restricted, given)
+    assert got == {(c[0], c[1]): (c[2], c[3]) for c in want_counts}
