@@ -24,6 +24,7 @@ CASES = [
     ("check_foreign_keys", S.CHECK_FOREIGN_KEYS_SQL),
     ("extract_rejects", S.EXTRACT_REJECTS_SQL),
     ("reject_reason_summary", S.REJECT_REASON_SUMMARY_SQL),
+    ("channel_preview", S.CHANNEL_PREVIEW_SQL),
 ]
 
 LOAD_CASES = [

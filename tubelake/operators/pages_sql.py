@@ -457,3 +457,19 @@ SELECT g.harvest_id, g.table_name, COUNT(p.outcome) AS extracted_rows,
 FROM grid g LEFT JOIN per p ON p.harvest_id = g.harvest_id AND p.table_name = g.table_name
 LEFT JOIN rj ON rj.harvest_id = g.harvest_id AND rj.table_name = g.table_name
 GROUP BY g.harvest_id, g.table_name"""
+
+
+CHANNEL_PREVIEW_SQL = f"""
+WITH {ROWS_CTE},
+req AS (SELECT id_text FROM channel_requests
+        WHERE request_id = (SELECT MIN(request_id) FROM channel_requests)
+          AND id_text IS NOT NULL AND id_text <> ''),
+ids AS (SELECT DISTINCT regexp_replace(regexp_replace(p, '^[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x{{85}}\\p{{Z}}]+', ''),
+                                       '[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x{{85}}\\p{{Z}}]+$', '') AS channel_id
+        FROM (SELECT unnest(string_split(id_text, ',')) AS p FROM req)),
+best AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY channel_id
+                                      ORDER BY harvest_id DESC, page_no, pos, request_key) AS rn
+         FROM channel_rows WHERE channel_id IN (SELECT channel_id FROM ids WHERE channel_id <> ''))
+SELECT channel_id, channel_name, description, uploads_playlist_id, video_count, view_count,
+       subscriber_count, harvest_id
+FROM best WHERE rn = 1"""
