@@ -128,3 +128,17 @@ def test_upsert_replaces_older_copies_and_is_idempotent(spark, sf01):
     merged = {r.video_id: r.view_count for r in once.collect()}
     assert all(merged[v] == c for v, (_k, c) in latest.items())
     assert set(merged) == set(ids) | set(latest)
+
+
+def test_appends_keep_earlier_loads_under_static_overwrite(spark):
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+    wh, _root = fresh_warehouse(spark)
+    rows = spark.createDataFrame([("A", "a"), ("B", "b")], "channel_id string, channel_name string")
+    full = rows.selectExpr("channel_id", "channel_name", "'' AS description",
+                           "'UU' AS uploads_playlist_id", "1L AS video_count", "1L AS view_count",
+                           "1L AS subscriber_count")
+    wh.append("channels", full.where("channel_id = 'A'"), "load-1")
+    wh.append("channels", full.where("channel_id = 'B'"), "load-2")
+    wh.append("channels", full.where("channel_id = 'B'"), "load-2")  # a replay of the same load
+    assert sorted(r[0] for r in wh.keys("channels").collect()) == ["A", "B"]
+    assert sorted(r[0] for r in wh.keys("channels", exclude_loads=["load-2"]).collect()) == ["A"]
