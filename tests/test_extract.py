@@ -121,3 +121,25 @@ def test_batches(spark):
         assert [r.n_ids for r in got] == expected
         if n:
             assert got[0].ids.split(",")[:2] == ["v000", "v001"]
+
+
+def test_json_lines_pages_read_with_declared_schema(spark, tmp_path):
+    import json as _json
+    from small_harvest import PAGES as ROWS
+    from tubelake.sources.tables import read_pages
+    path = tmp_path / "pages.jsonl"
+    with open(path, "w") as f:
+        for i, (r, k, p, e, b) in enumerate(ROWS):
+            line = {"harvest_id": 1, "resource": r, "request_key": k, "page_no": p,
+                    "fetched_at": f"2026-11-02T10:00:{i:02d}Z"}
+            if e is not None:
+                line["error"] = e
+            else:
+                line["body"] = _json.loads(b)  # the body lands as a nested object
+            f.write(_json.dumps(line) + "\n")
+    pages = read_pages(spark, str(path), fmt="json")
+    x = HarvestExtraction(pages)
+    assert ids(x.channels, "channel_id") == ["A"]
+    assert ids(x.videos, "video_id") == ["a1", "a2", "b1"]
+    assert ids(x.comments, "comment_id") == ["k1", "k3"]
+    assert ids(x.playlists, "playlist_id") == ["p1"]
