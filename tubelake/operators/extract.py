@@ -320,13 +320,35 @@ def rejects_from_items(landed: DataFrame, status: DataFrame, items: dict) -> Dat
     return reduce(DataFrame.unionByName, [p.select(*REJECT_COLUMNS) for p in parts])
 
 
-def tagged_items(landed: DataFrame, status: DataFrame, limit: int = 100) -> dict:
-    """Every resource's typed items tagged with a reason, by resource name."""
-    return {"channels": channel_items(landed),
-            "playlistItems": upload_items(landed, status),
-            "videos": video_items(landed),
-            "commentThreads": comment_items(landed, limit),
-            "playlists": playlist_items(landed, status)}
+class TaggedItems(dict):
+    """Every resource's typed items tagged with a reason, by resource name.
+
+    Built on first use, so a job reading one resource never touches the others
+    (or the chain status, which only uploads lists and playlists need).
+    """
+
+    def __init__(self, landed: DataFrame, status, limit: int = 100):
+        super().__init__()
+        self._landed, self._status, self._limit = landed, status, limit
+
+    def _status_df(self) -> DataFrame:
+        return self._status() if callable(self._status) else self._status
+
+    def __missing__(self, resource: str) -> DataFrame:
+        build = {
+            "channels": lambda: channel_items(self._landed),
+            "playlistItems": lambda: upload_items(self._landed, self._status_df()),
+            "videos": lambda: video_items(self._landed),
+            "commentThreads": lambda: comment_items(self._landed, self._limit),
+            "playlists": lambda: playlist_items(self._landed, self._status_df()),
+        }[resource]
+        self[resource] = build()
+        return self[resource]
+
+
+def tagged_items(landed: DataFrame, status, limit: int = 100) -> TaggedItems:
+    """Tagged items of every resource; ``status`` may be a DataFrame or a function giving one."""
+    return TaggedItems(landed, status, limit)
 
 
 def extract_rejects(landed: DataFrame, status: DataFrame, limit: int = 100) -> DataFrame:

@@ -71,7 +71,7 @@ class HarvestExtraction:
 
     @cached_property
     def items(self) -> dict[str, DataFrame]:
-        return X.tagged_items(self.landed, self.status, self.limit)
+        return X.tagged_items(self.landed, lambda: self.status, self.limit)
 
     @cached_property
     def channel_items(self) -> DataFrame:
@@ -109,7 +109,8 @@ class HarvestExtraction:
         landed = spark.read.parquet(f"{path}/landed")
         self.status.write.mode("overwrite").parquet(f"{path}/status")
         status = spark.read.parquet(f"{path}/status")
-        (pack_items(X.tagged_items(landed, status, self.limit))
+        tagged = X.tagged_items(landed, status, self.limit)
+        (pack_items({r: tagged[r] for r in self.RESOURCES})
          .write.mode("overwrite").partitionBy("resource").parquet(f"{path}/items"))
         items = unpack_items(spark.read.parquet(f"{path}/items"), self.RESOURCES)
         X.upload_ids_from_items(items["playlistItems"], items["channels"]).write.mode(
