@@ -107,7 +107,7 @@ class HarvestExtraction:
         spark = self.pages.sparkSession
         self.landed.write.mode("overwrite").partitionBy("resource").parquet(f"{path}/landed")
         landed = spark.read.parquet(f"{path}/landed")
-        self.status.write.mode("overwrite").parquet(f"{path}/status")
+        P.chain_status(landed).write.mode("overwrite").parquet(f"{path}/status")
         status = spark.read.parquet(f"{path}/status")
         tagged = X.tagged_items(landed, status, self.limit)
         (pack_items({r: tagged[r] for r in self.RESOURCES})
