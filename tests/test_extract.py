@@ -1,6 +1,6 @@
 import datetime
 
-from small_harvest import LANDED_AT, PAGES, _body, _comment, _upload, _video, pages_df
+from small_harvest import LANDED_AT, _body, _comment, _upload, _video, pages_df
 from tubelake.operators import extract as X
 from tubelake.operators import pages as P
 from tubelake.plans.harvest import HarvestExtraction
