@@ -131,7 +131,15 @@ def test_upsert_replaces_older_copies_and_is_idempotent(spark, sf01):
 
 
 def test_appends_keep_earlier_loads_under_static_overwrite(spark):
-    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        appends_keep_earlier_loads(spark)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+def appends_keep_earlier_loads(spark):
     wh, _root = fresh_warehouse(spark)
     rows = spark.createDataFrame([("A", "a"), ("B", "b")], "channel_id string, channel_name string")
     full = rows.selectExpr("channel_id", "channel_name", "'' AS description",
