@@ -2,6 +2,7 @@ import pytest
 
 from sql_compare import assert_same
 from tubelake.jobs import harvest as jobs
+from tubelake.jobs import streams
 from tubelake.jobs import warehouse as loads
 from tubelake.operators import pages_sql as S
 
@@ -33,6 +34,16 @@ LOAD_CASES = [
     ("load_videos", S.LOAD_VIDEOS_SQL),
     ("load_comments", S.LOAD_COMMENTS_SQL),
     ("harvest_ingest", S.HARVEST_INGEST_SQL),
+    ("warehouse_setup", S.WAREHOUSE_SETUP_SQL),
+    ("video_stats_upsert", S.VIDEO_STATS_UPSERT_SQL),
+]
+
+STREAM_CASES = [
+    ("stream_dedup_pages", S.STREAM_DEDUP_PAGES_SQL),
+    ("stream_failed_requests_windowed", S.STREAM_FAILED_REQUESTS_WINDOWED_SQL),
+    ("stream_comment_counts_hourly", S.STREAM_COMMENT_COUNTS_HOURLY_SQL),
+    ("stream_latest_video_stats", S.STREAM_LATEST_VIDEO_STATS_SQL),
+    ("stream_harvest_ingest", S.STREAM_HARVEST_INGEST_SQL),
 ]
 
 
@@ -48,3 +59,10 @@ def test_page_job_matches_sql(spark, request, name, sql, which):
 def test_load_matches_sql(spark, request, name, sql, which):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(loads, name)(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("name,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_stream_matches_sql(spark, request, name, sql, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(getattr(streams, name)(spark, data_dir), data_dir, sql)

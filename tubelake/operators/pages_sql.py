@@ -473,3 +473,57 @@ best AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY channel_id
 SELECT channel_id, channel_name, description, uploads_playlist_id, video_count, view_count,
        subscriber_count, harvest_id
 FROM best WHERE rn = 1"""
+
+
+WAREHOUSE_SETUP_SQL = """
+SELECT 'channels' AS table_name, COUNT(*) AS row_count FROM channels
+UNION ALL SELECT 'playlists', COUNT(*) FROM playlists
+UNION ALL SELECT 'videos', COUNT(*) FROM videos
+UNION ALL SELECT 'video_comments', COUNT(*) FROM video_comments"""
+
+_VIDEO_OUT = ("video_id, channel_id, title, description, published_date, thumbnail_url, tags, "
+              "view_count, like_count, favorite_count, comment_count, duration, caption")
+
+VIDEO_STATS_UPSERT_SQL = f"""
+WITH {ROWS_CTE},
+newest AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY video_id
+                          ORDER BY harvest_id DESC, channel_id, page_no, pos) AS rn
+                          FROM video_rows WHERE video_id IS NOT NULL) WHERE rn = 1)
+SELECT {_VIDEO_OUT} FROM newest
+UNION ALL
+SELECT {_VIDEO_OUT} FROM videos
+WHERE video_id IS NOT NULL AND video_id NOT IN (SELECT video_id FROM newest)"""
+
+# Final results of the streams over the whole table equal these batch statements.
+STREAM_DEDUP_PAGES_SQL = DEDUP_LANDED_PAGES_SQL
+STREAM_HARVEST_INGEST_SQL = HARVEST_INGEST_SQL
+
+STREAM_FAILED_REQUESTS_WINDOWED_SQL = f"""
+WITH {DEDUP_CTE}
+SELECT CAST(date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS window_start,
+       resource, COUNT(*) AS landed_rows, COUNT(*) FILTER (WHERE NOT good) AS failed_rows
+FROM d0 GROUP BY 1, 2"""
+
+STREAM_COMMENT_COUNTS_HOURLY_SQL = f"""
+WITH {ITEMS_CTE},
+c AS (SELECT request_key AS video_id, item->>'$.snippet.topLevelComment.id' AS comment_id,
+             item->>'$.snippet.topLevelComment.snippet.publishedAt' AS pa
+      FROM items WHERE resource = 'commentThreads')
+SELECT video_id,
+       date_trunc('hour', TRY_CAST(replace(pa, 'Z', '') AS TIMESTAMP)) AS hour_start,
+       COUNT(DISTINCT comment_id) AS n_comments
+FROM c
+WHERE comment_id IS NOT NULL
+  AND regexp_full_match(pa, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?Z')
+  AND TRY_CAST(replace(pa, 'Z', '') AS TIMESTAMP) IS NOT NULL
+GROUP BY 1, 2"""
+
+STREAM_LATEST_VIDEO_STATS_SQL = f"""
+WITH {ROWS_CTE},
+landed AS (SELECT v.*, i.fetched_at FROM video_rows v JOIN items i
+           ON i.harvest_id = v.harvest_id AND i.resource = 'videos' AND i.request_key = v.channel_id
+          AND i.page_no = v.page_no AND i.pos = v.pos),
+best AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY video_id ORDER BY harvest_id DESC,
+                                      fetched_at DESC, channel_id, page_no, pos) AS rn FROM landed)
+SELECT video_id, channel_id, harvest_id, fetched_at, view_count, like_count, comment_count
+FROM best WHERE rn = 1"""
