@@ -1,6 +1,7 @@
 import pytest
 
 from sql_compare import assert_same
+from tubelake.jobs import analytics
 from tubelake.jobs import harvest as jobs
 from tubelake.jobs import streams
 from tubelake.jobs import warehouse as loads
@@ -66,3 +67,10 @@ def test_load_matches_sql(spark, request, name, sql, which):
 def test_stream_matches_sql(spark, request, name, sql, which):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(streams, name)(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_components_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(analytics.commenter_channel_components(spark, data_dir), data_dir,
+                S.COMMENTER_CHANNEL_COMPONENTS_SQL)

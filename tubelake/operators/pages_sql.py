@@ -527,3 +527,21 @@ best AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY video_id ORDER BY harvest_id
                                       fetched_at DESC, channel_id, page_no, pos) AS rn FROM landed)
 SELECT video_id, channel_id, harvest_id, fetched_at, view_count, like_count, comment_count
 FROM best WHERE rn = 1"""
+
+
+# Communities of channels sharing a comment author, by reachability.
+COMMENTER_CHANNEL_COMPONENTS_SQL = """
+WITH RECURSIVE
+edges AS (SELECT DISTINCT m.author_name, v.channel_id FROM video_comments m
+          JOIN videos v ON m.video_id = v.video_id
+          WHERE m.author_name IS NOT NULL AND v.channel_id IS NOT NULL),
+nodes AS (SELECT DISTINCT v.channel_id FROM video_comments m JOIN videos v ON m.video_id = v.video_id
+          WHERE v.channel_id IS NOT NULL),
+reach(channel_id, label) AS (
+  SELECT channel_id, channel_id FROM nodes
+  UNION
+  SELECT e2.channel_id, reach.label FROM reach
+  JOIN edges e1 ON e1.channel_id = reach.channel_id
+  JOIN edges e2 ON e2.author_name = e1.author_name),
+comp AS (SELECT channel_id, MIN(label) AS component FROM reach GROUP BY channel_id)
+SELECT channel_id, component, COUNT(*) OVER (PARTITION BY component) AS component_size FROM comp"""
