@@ -37,6 +37,7 @@ LOAD_CASES = [
     ("harvest_ingest", S.HARVEST_INGEST_SQL),
     ("warehouse_setup", S.WAREHOUSE_SETUP_SQL),
     ("video_stats_upsert", S.VIDEO_STATS_UPSERT_SQL),
+    ("migrate_requested_channels", S.MIGRATE_REQUESTED_CHANNELS_SQL),
 ]
 
 STREAM_CASES = [

@@ -545,3 +545,81 @@ reach(channel_id, label) AS (
   JOIN edges e2 ON e2.author_name = e1.author_name),
 comp AS (SELECT channel_id, MIN(label) AS component FROM reach GROUP BY channel_id)
 SELECT channel_id, component, COUNT(*) OVER (PARTITION BY component) AS component_size FROM comp"""
+
+
+def _loads_chain(p: str) -> str:
+    """The quarantine load over row CTEs named ``<p>channel_rows`` and so on."""
+    return f"""
+{p}o_channels AS {_classify(p + "channel_rows", "channel_id", "request_key, page_no, pos",
+                            "channels", None, None)},
+{p}avail_channels AS (SELECT channel_id AS k, -9223372036854775808 AS h FROM channels
+                      UNION ALL SELECT channel_id, harvest_id FROM {p}o_channels
+                      WHERE outcome = 'loaded'),
+{p}o_playlists AS {_classify(p + "playlist_rows", "playlist_id", "request_key, page_no, pos",
+                             "playlists", "channel_id", p + "avail_channels")},
+{p}o_videos AS {_classify(p + "video_rows", "video_id", "channel_id, page_no, pos", "videos",
+                          "channel_id", p + "avail_channels")},
+{p}avail_videos AS (SELECT video_id AS k, -9223372036854775808 AS h FROM videos
+                    UNION ALL SELECT video_id, harvest_id FROM {p}o_videos WHERE outcome = 'loaded'),
+{p}o_comments AS {_classify(p + "comment_rows", "comment_id", "video_id, pos", "video_comments",
+                            "video_id", p + "avail_videos")}"""
+
+
+def _counts(p: str) -> str:
+    return f"""
+{p}per AS (
+  SELECT harvest_id, 'channels' AS table_name, outcome FROM {p}o_channels
+  UNION ALL SELECT harvest_id, 'playlists', outcome FROM {p}o_playlists
+  UNION ALL SELECT harvest_id, 'videos', outcome FROM {p}o_videos
+  UNION ALL SELECT harvest_id, 'video_comments', outcome FROM {p}o_comments),
+{p}rj AS (SELECT harvest_id, CASE resource WHEN 'channels' THEN 'channels'
+                                          WHEN 'playlists' THEN 'playlists'
+                                          WHEN 'commentThreads' THEN 'video_comments'
+                                          ELSE 'videos' END AS table_name, COUNT(*) AS n
+          FROM {p}rejects GROUP BY 1, 2),
+{p}grid AS (SELECT h.harvest_id, t.table_name FROM (SELECT DISTINCT harvest_id FROM harvest_pages) h,
+            (VALUES ('channels'), ('playlists'), ('videos'), ('video_comments')) t(table_name))
+SELECT g.harvest_id, g.table_name, COUNT(p.outcome) AS extracted_rows,
+       COUNT(p.outcome) FILTER (WHERE p.outcome = 'loaded') AS loaded_rows,
+       COUNT(p.outcome) FILTER (WHERE p.outcome <> 'loaded') AS refused_rows,
+       CAST(COALESCE(MAX(rj.n), 0) AS BIGINT) AS rejected_items
+FROM {p}grid g LEFT JOIN {p}per p ON p.harvest_id = g.harvest_id AND p.table_name = g.table_name
+LEFT JOIN {p}rj rj ON rj.harvest_id = g.harvest_id AND rj.table_name = g.table_name
+GROUP BY g.harvest_id, g.table_name"""
+
+
+_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]"
+
+MIGRATE_REQUESTED_CHANNELS_SQL = f"""
+WITH {REJECTS_CTE},
+req_ids AS (
+  SELECT DISTINCT regexp_replace(regexp_replace(p, '^{_SPACE}+', ''), '{_SPACE}+$', '') AS channel_id
+  FROM (SELECT unnest(string_split(id_text, ',')) AS p FROM channel_requests
+        WHERE request_id = (SELECT MIN(request_id) FROM channel_requests)
+          AND id_text IS NOT NULL AND id_text <> '')),
+ids AS (SELECT channel_id FROM req_ids WHERE channel_id <> ''),
+req_lists AS (SELECT DISTINCT ch.harvest_id, ch.uploads AS request_key FROM ch
+              WHERE ch.channel_id IN (SELECT channel_id FROM ids)),
+req_listed AS (SELECT DISTINCT harvest_id, video_id FROM upload_ids
+               WHERE channel_id IN (SELECT channel_id FROM ids)),
+m_channel_rows AS (SELECT * FROM channel_rows WHERE channel_id IN (SELECT channel_id FROM ids)),
+m_playlist_rows AS (SELECT * FROM playlist_rows WHERE request_key IN (SELECT channel_id FROM ids)),
+m_video_rows AS (SELECT * FROM video_rows WHERE channel_id IN (SELECT channel_id FROM ids)),
+m_comment_rows AS (SELECT * FROM comment_rows
+                   WHERE (harvest_id, video_id) IN (SELECT harvest_id, video_id FROM req_listed)),
+m_rejects AS (
+  SELECT * FROM rejects WHERE resource = 'channels' AND item_id IN (SELECT channel_id FROM ids)
+  UNION ALL
+  SELECT DISTINCT r.* FROM rejects r, unnest(string_split(r.request_key, ',')) AS piece(p)
+  WHERE r.resource = 'channels' AND r.item_id IS NULL AND piece.p IN (SELECT channel_id FROM ids)
+  UNION ALL
+  SELECT * FROM rejects WHERE resource IN ('playlists', 'videos')
+    AND request_key IN (SELECT channel_id FROM ids)
+  UNION ALL
+  SELECT * FROM rejects WHERE resource = 'playlistItems'
+    AND (harvest_id, request_key) IN (SELECT harvest_id, request_key FROM req_lists)
+  UNION ALL
+  SELECT * FROM rejects WHERE resource = 'commentThreads'
+    AND (harvest_id, request_key) IN (SELECT harvest_id, video_id FROM req_listed)),
+{_loads_chain("m_")},
+{_counts("m_")}"""
