@@ -58,8 +58,17 @@ def folded(col: Column) -> Column:
 
 
 def utc_instant(col: Column) -> Column:
-    """An ISO 8601 UTC instant (``2023-01-02T08:00:00Z``) as a timestamp, else null."""
+    """An ISO 8601 UTC instant (``2023-01-02T08:00:00Z``) as a timestamp, else null.
+
+    The ``Z`` is parsed as the offset, so the result does not depend on the
+    session time zone.
+    """
     return F.when(
         col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"),
-        F.try_to_timestamp(F.regexp_replace(col, "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")),
+        F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")),
     )
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

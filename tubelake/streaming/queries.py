@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tubelake.functions.columns import utc_instant
+from tubelake.functions.columns import utc_hour, utc_instant
 from tubelake.operators import pages as P
 from tubelake.schemas import ITEM_DDL, PAGE_KEY
 
@@ -67,7 +67,7 @@ def comment_counts_hourly_stream(stream: DataFrame) -> DataFrame:
     top = F.col("j.snippet.topLevelComment")
     ts = utc_instant(top.getField("snippet").getField("publishedAt"))
     c = (items.select("video_id", top.getField("id").alias("comment_id"),
-                      F.date_trunc("hour", ts).alias("hour_start"))
+                      utc_hour(ts).alias("hour_start"))
          .where(F.col("comment_id").isNotNull() & F.col("hour_start").isNotNull()))
     return (c.dropDuplicates(["video_id", "hour_start", "comment_id"])
             .groupBy("video_id", "hour_start").agg(F.count(F.lit(1)).alias("n_comments")))
