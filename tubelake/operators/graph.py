@@ -1,4 +1,4 @@
-"""Channel communities linked by shared comment authors."""
+"""Connected components, and channel communities linked by shared comment authors."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tubelake.operators.approx import comments_with_channels
+from tubelake.session import ensure_checkpoint_dir
 
 
 def author_channel_edges(comments: DataFrame, videos: DataFrame) -> DataFrame:
@@ -15,38 +16,47 @@ def author_channel_edges(comments: DataFrame, videos: DataFrame) -> DataFrame:
             .select("author_name", "channel_id").distinct())
 
 
-def commenter_channel_components(comments: DataFrame, videos: DataFrame,
-                                 max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
+    """``node`` and ``component``, the smallest node that links of any length reach.
+
+    Every node with a link gets a row; null ends and links to itself add nothing.
+    Each round hangs the neighbours of a node below its smallest one, first the
+    larger neighbours, then the smaller ones, until nothing moves.  A path of n nodes
+    takes about log n rounds.  Each round is an aggregation and a join, which
+    adaptive execution splits at a node with very many links.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = edges.select(F.col(first).alias("u"), F.col(second).alias("v")) \
+        .where("u is not null and v is not null and u <> v")
+    links = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    state = None
+    while True:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("u", "_m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("_m"))
+        links = large.join(least, "u").where("v <> _m").select(F.col("v").alias("u"), F.col("_m").alias("v")) \
+            .union(least.select("u", F.col("_m").alias("v"))).distinct().checkpoint()
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")) \
+        .union(links.select("v", F.col("v").alias("component")).distinct())
+
+
+def commenter_channel_components(comments: DataFrame, videos: DataFrame) -> DataFrame:
     """Connected components of channels linked by a shared comment author.
 
-    Min-label propagation over the author-channel graph: every round each
-    author takes the smallest label of its channels and each channel the
-    smallest label of its authors.  Each round is two joins and two partial
-    aggregations, never a pair of channels, so a very active author costs one
-    row per channel it touches.  Labels are checkpointed each round to keep the
-    plan short and recoverable.
+    Each channel is linked with the smallest channel of each of its authors, never
+    with all of them, so a very active author costs one row per channel.
     """
-    spark = comments.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from tubelake.session import ensure_checkpoint_dir
-        ensure_checkpoint_dir(spark)
     nodes = (comments_with_channels(comments.select("video_id"), videos)
              .where(F.col("channel_id").isNotNull()).select("channel_id").distinct())
-    edges = author_channel_edges(comments, videos).checkpoint()
-    labels = nodes.select("channel_id", F.col("channel_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        by_author = (edges.join(labels, "channel_id").groupBy("author_name")
-                     .agg(F.min("label").alias("_a")))
-        reached = (edges.join(by_author, "author_name").groupBy("channel_id")
-                   .agg(F.min("_a").alias("_c")))
-        nxt = (labels.join(reached, "channel_id", "left")
-               .select("channel_id", F.least("label", F.coalesce("_c", "label")).alias("label"))
-               .checkpoint())
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "channel_id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("channel_id", F.col("label").alias("component"),
-                                              "component_size")
+    edges = author_channel_edges(comments, videos)
+    least = edges.groupBy("author_name").agg(F.min("channel_id").alias("_least"))
+    found = connected_components(edges.join(least, "author_name"), "channel_id", "_least")
+    labels = nodes.join(found.withColumnRenamed("node", "channel_id"), "channel_id", "left") \
+        .select("channel_id", F.coalesce("component", "channel_id").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("channel_id", "component", "component_size")

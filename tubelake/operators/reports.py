@@ -436,7 +436,7 @@ def top_videos_per_channel(videos: DataFrame, k: int = 3) -> DataFrame:
 TOP_COMMENTERS_SQL = """
 WITH av AS (SELECT author_name, video_id, COUNT(*) AS n FROM video_comments
             WHERE author_name IS NOT NULL GROUP BY author_name, video_id)
-SELECT av.author_name, CAST(SUM(av.n) AS BIGINT) AS n_comments, COUNT(*) AS n_videos,
+SELECT av.author_name, CAST(SUM(av.n) AS BIGINT) AS n_comments, COUNT(av.video_id) AS n_videos,
        COUNT(DISTINCT v.channel_id) AS n_channels
 FROM av LEFT JOIN videos v ON av.video_id = v.video_id
 GROUP BY av.author_name
@@ -455,7 +455,7 @@ def top_commenters(comments: DataFrame, videos: DataFrame, k: int = 100) -> Data
     j = per_video.join(videos.select("video_id", "channel_id"), "video_id", "left")
     out = j.groupBy("author_name").agg(
         F.sum("n").alias("n_comments"),
-        F.count(F.lit(1)).alias("n_videos"),
+        F.count("video_id").alias("n_videos"),
         F.countDistinct("channel_id").alias("n_channels"))
     return out.orderBy(F.desc("n_comments"), F.asc("author_name")).limit(k)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,9 +64,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
-    """A fresh folder for one run of ``job_name`` below the checkpoint root."""
+    """A new path for one run of ``job_name`` below the checkpoint root; Spark creates it on writing."""
     root = checkpoint_root(spark)
-    path = f"{root}/tubelake/{job_name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root}/tubelake/{job_name}-{uuid.uuid4().hex[:12]}"

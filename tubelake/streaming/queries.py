@@ -41,14 +41,13 @@ def dedup_pages_result(latest_rows: DataFrame) -> DataFrame:
                               "copies", (~F.col("_k.bad")).alias("good"))
 
 
-def failed_requests_windowed_stream(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
+def failed_requests_windowed_stream(stream: DataFrame) -> DataFrame:
     """Landed and failed rows per resource in tumbling UTC hours of landing time.
 
-    The watermark only lets Spark forget windows older than ``lateness``
-    behind the newest landing time; pages land at most a few days late.
+    Harvests may arrive in any order, so no window is ever closed; the state is one
+    row per hour and resource.
     """
-    s = with_good(stream).withWatermark("fetched_at", lateness)
-    return (s.groupBy(F.window("fetched_at", "1 hour").alias("w"), "resource")
+    return (with_good(stream).groupBy(F.window("fetched_at", "1 hour").alias("w"), "resource")
             .agg(F.count(F.lit(1)).alias("landed_rows"),
                  F.count(F.when(~F.col("good"), 1)).alias("failed_rows"))
             .select(F.col("w.start").alias("window_start"), "resource", "landed_rows",
