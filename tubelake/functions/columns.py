@@ -31,7 +31,7 @@ def duration_seconds(col: Column) -> Column:
     total = F.lit(0).cast("bigint")
     for group, unit in enumerate(DURATION_UNITS, start=1):
         part = F.regexp_extract(col, DURATION_PATTERN, group)
-        value = F.coalesce(F.nullif(part, F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint"))
+        value = F.when(part == "", F.lit(0).cast("bigint")).otherwise(part.try_cast("bigint"))
         total = F.try_add(total, F.try_multiply(value, F.lit(unit).cast("bigint")))
     return F.when(readable, total)
 

@@ -22,25 +22,31 @@ from tubelake.schemas import CHAIN_KEY, PAGE_BODY_DDL, PAGE_KEY, PAGED_RESOURCES
 
 
 def envelope(body: Column) -> Column:
-    """The page body parsed with the declared envelope schema."""
-    return F.from_json(body, PAGE_BODY_DDL,
-                       {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
+    """The page body as the elements of a JSON array around it.
+
+    Inside an array, text after the object or a second object cannot pass for a
+    complete page: only a body that is one JSON object gives one element.
+    """
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), PAGE_BODY_DDL)
 
 
 def page_is_good(error: Column, envelope: Column) -> Column:
     """No error and a body that parses as a JSON object."""
-    return (error.isNull() & envelope.isNotNull()
-            & envelope.getField("_corrupt_record").isNull())
+    return error.isNull() & (F.size(envelope) == 1) & F.get(envelope, F.lit(0)).isNotNull()
 
 
 def parse_envelopes(pages: DataFrame) -> DataFrame:
-    """Add ``good``, ``next_page_token`` and ``items`` (JSON texts) to landed rows."""
+    """Add ``good``, ``next_page_token`` and ``items`` (JSON texts) to landed rows.
+
+    A good page whose ``items`` are no array has none.
+    """
+    page = F.get("_env", F.lit(0))
     return (pages.withColumn("_env", envelope(F.col("body")))
             .withColumn("good", F.coalesce(page_is_good(F.col("error"), F.col("_env")),
                                            F.lit(False)))
-            .withColumn("next_page_token",
-                        F.when(F.col("good"), F.col("_env.nextPageToken")))
-            .withColumn("items", F.when(F.col("good"), F.col("_env.items")))
+            .withColumn("next_page_token", F.when(F.col("good"), page.getField("nextPageToken")))
+            .withColumn("items", F.when(F.col("good"), F.from_json(page.getField("items"),
+                                                                   "array<string>")))
             .drop("_env"))
 
 

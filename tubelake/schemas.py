@@ -31,9 +31,9 @@ CHANNEL_REQUESTS = T.StructType([
     T.StructField("id_text", T.StringType()),
 ])
 
-# Envelope of one response page.  Items stay JSON text so that one malformed
+# Envelope of response pages.  Items stay JSON text so that one malformed
 # item cannot spoil the page, and so each resource parses its own shape.
-PAGE_BODY_DDL = "nextPageToken string, items array<string>, _corrupt_record string"
+PAGE_BODY_DDL = "array<struct<nextPageToken:string, items:string>>"
 
 ITEM_DDL = {
     "channels": (
