@@ -130,7 +130,8 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
         patterns = spark.sparkContext.broadcast(item_patterns([tuple(r) for r in part.collect()], window))
         if number:
             docs = staged(spark, docs, "decontaminate")
-        docs = _search(docs, patterns, text, carry, again=number > 0)
+        keep = carry if carry is None or number == passes - 1 else [*carry, text]
+        docs = _search(docs, patterns, text, keep, again=number > 0)
     return docs
 
 
