@@ -31,10 +31,12 @@ from pyspark.sql import types as T
 from tubelake.llm.stage import staged
 from tubelake.llm.text import Block, blocks, run_hashes, sliding_min, window_hashes
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 SHARD_BYTES = 1 << 24
+#: Shards of segments for each shard of anchors: a segment takes more memory than its anchor.
+FINER = 4
 SHARED = "block long, hashes binary"
-SEGMENTS = "shard int, block long, number binary, length binary, doc binary, start binary, units binary"
+SEGMENTS = "shard int, block long, number binary, content binary, length binary, doc binary, start binary, units binary"
 PLACES = "block long, number binary, begin binary, end binary, doc binary, start binary"
 
 
@@ -113,15 +115,15 @@ class Holder:
             found, count = np.unique(grams[~sliding_min(~least, width)[:len(grams)] == grams], return_counts=True)
             self.often = found[count > 1]
 
-    def candidates(self, shared: np.ndarray) -> tuple[Segments, np.ndarray, np.ndarray]:
-        """Segments whose anchor occurs again, the number of each one's content, and the first of each content."""
+    def candidates(self, shared: np.ndarray) -> tuple[Segments, np.ndarray, np.ndarray, np.ndarray]:
+        """Segments whose anchor occurs again, the number of each one's content, the first of each content and its hash."""
         found, where, count = np.unique(self.segments.anchor, return_inverse=True, return_counts=True)
         again = (count > 1) | np.isin(found, shared) | np.isin(found, self.often)
         own = self.segments.take(np.flatnonzero(again[where]))
         own = own.take(np.lexsort((own.begin - self.first[own.text], self.docs[own.text])))
         content = run_hashes(self.values, own.begin, own.end + self.units.size - 1)
-        _, first, number = np.unique(content, return_index=True, return_inverse=True)
-        return own, number, first
+        distinct, first, number = np.unique(content, return_index=True, return_inverse=True)
+        return own, number, first, distinct
 
 
 def find_repeats(spark: SparkSession, docs: DataFrame, units: Units,
@@ -163,7 +165,8 @@ def find_repeats(spark: SparkSession, docs: DataFrame, units: Units,
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                own = np.unique(hold(batch, row).segments.anchor)
+                own = np.sort(hold(batch, row).segments.anchor)
+                own = own[np.flatnonzero(np.append(True, own[1:] != own[:-1]))] if len(own) else own
                 made = [(number, own[at].tobytes()) for number, at in _by_shard(own, shards)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x[0] for x in made], pa.int32()), pa.array([batch.column("block")[row].as_py()] * len(made), pa.int64()),
@@ -172,7 +175,7 @@ def find_repeats(spark: SparkSession, docs: DataFrame, units: Units,
     def compare(table: pa.Table) -> pa.Table:
         own = [_numbers(x, np.uint64) for x in table.column("hashes")]
         found = np.sort(np.concatenate(own))
-        shared = np.unique(found[1:][found[1:] == found[:-1]])
+        shared = found[1:][found[1:] == found[:-1]]
         made = [x[np.isin(x, shared)].tobytes() for x in own]
         return pa.table({"block": table.column("block"), "hashes": pa.array(made, pa.binary())})
 
@@ -188,18 +191,18 @@ def find_repeats(spark: SparkSession, docs: DataFrame, units: Units,
         for batch in batches:
             for row in range(batch.num_rows):
                 held = hold(batch, row)
-                own, _, first = held.candidates(known(batch, row))
+                own, _, first, content = held.candidates(known(batch, row))
                 own = own.take(first)
                 length = own.end - own.begin + units.size - 1
                 made = []
-                for shard, at in _by_shard(own.anchor, shards):
+                for shard, at in _by_shard(own.anchor, FINER * shards):
                     spread = np.repeat(own.begin[at] - np.cumsum(length[at]) + length[at], length[at]) + np.arange(length[at].sum())
-                    made.append((shard, batch.column("block")[row].as_py(), at.tobytes(), length[at].tobytes(),
+                    made.append((shard, batch.column("block")[row].as_py(), at.tobytes(), content[at].tobytes(), length[at].tobytes(),
                                  held.docs[own.text[at]].tobytes(), (own.begin - held.first[own.text])[at].tobytes(),
                                  held.values[spread].tobytes()))
-                kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 5
+                kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 6
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in made], kind) for i, kind in enumerate(kinds)],
-                                                 names=["shard", "block", "number", "length", "doc", "start", "units"])
+                                                 names=["shard", "block", "number", "content", "length", "doc", "start", "units"])
 
     def place(table: pa.Table) -> pa.Table:
         length, document, start = (np.concatenate([_numbers(x) for x in table.column(c)]) for c in ("length", "doc", "start"))
@@ -207,7 +210,7 @@ def find_repeats(spark: SparkSession, docs: DataFrame, units: Units,
         counts = [len(x.as_py()) // 8 for x in table.column("number")]
         # equal segments are looked at once, at their first place
         ends = np.cumsum(length)
-        content = run_hashes(values, ends - length, ends)
+        content = np.concatenate([_numbers(x, np.uint64) for x in table.column("content")])
         order = np.lexsort((start, document, content))
         new = np.ones(len(order), bool)
         new[1:] = content[order][1:] != content[order][:-1]
@@ -252,7 +255,7 @@ def find_repeats(spark: SparkSession, docs: DataFrame, units: Units,
         for batch in batches:
             for row in range(batch.num_rows):
                 held = hold(batch, row)
-                own, number, first = held.candidates(known(batch, row))
+                own, number, first, _ = held.candidates(known(batch, row))
                 found = batch.column("places")[row].as_py() or []
                 segment, begin, end, document, start = (
                     np.frombuffer(b"".join(x[c] for x in found), np.int64) for c in ("number", "begin", "end", "doc", "start"))
