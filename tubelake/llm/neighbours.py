@@ -87,7 +87,7 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
 
     every = usable(vectors).dropDuplicates(["id"])
     common = every.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = common["n"] if common else 0
+    length = common["n"] if common else 1
     first = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     classes = staged(spark, every.where(F.size("v") == length).withColumn("turn", first).where(F.col("turn") <= k + 1)
                      .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")), "nearest")
