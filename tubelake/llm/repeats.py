@@ -174,9 +174,13 @@ def find_repeats(spark: SparkSession, docs: DataFrame, units: Units,
 
     def compare(table: pa.Table) -> pa.Table:
         own = [_numbers(x, np.uint64) for x in table.column("hashes")]
-        found = np.sort(np.concatenate(own))
-        shared = found[1:][found[1:] == found[:-1]]
-        made = [x[np.isin(x, shared)].tobytes() for x in own]
+        found = np.concatenate(own)
+        order = np.argsort(found)
+        same = found[order[1:]] == found[order[:-1]]
+        shared = np.zeros(len(found), bool)
+        shared[order[1:][same]] = True
+        shared[order[:-1][same]] = True
+        made = [x[kept].tobytes() for x, kept in zip(own, np.split(shared, np.cumsum([len(x) for x in own])[:-1]), strict=True)]
         return pa.table({"block": table.column("block"), "hashes": pa.array(made, pa.binary())})
 
     shared = packed.mapInArrow(anchors, "shard int, block long, hashes binary") \
