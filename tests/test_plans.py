@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tubelake.jobs import harvest as J
 from tubelake.jobs import reports as R
 from tubelake.operators import extract as X
 from tubelake.operators import pages as P
@@ -40,9 +41,9 @@ def test_per_channel_top_k_limits_before_the_shuffle(spark, sf01):
     assert "WindowGroupLimit" in plan(R.top_videos_per_channel(spark, sf01))
 
 
-def test_page_dedup_limits_copies_before_the_shuffle(spark, sf01):
+def test_page_dedup_shuffles_once(spark, sf01):
     pages = read_table(spark, sf01, "harvest_pages")
-    assert "WindowGroupLimit" in plan(P.landed_pages(pages, with_body=False))
+    assert len(re.findall(r"Exchange \(\d+\)", plan(P.landed_pages(pages, with_body=False)))) == 1
 
 
 @pytest.mark.parametrize("name", [n for n in dir(R) if not n.startswith("_") and n not in (
@@ -85,3 +86,18 @@ def test_page_windows_never_span_a_whole_chain(spark, sf01):
     assert found
     for input_line, parts in found:
         assert "page_no" in parts or "_blk" in parts or "_tot" in input_line, (input_line, parts)
+
+
+@pytest.mark.parametrize(("job", "resources"), [("channels", ["channels"]), ("playlists", ["playlists"]),
+                                                ("upload_ids", ["channels", "playlistItems"])])
+def test_extraction_reads_only_pages_it_needs(spark, sf01, job, resources):
+    pages = J.extraction(spark, sf01, resources)
+    scan = next(x for x in plan(P.landed_pages(pages.pages, with_body=False)).splitlines() if "PushedFilters" in x)
+    assert all(x in scan for x in ["resource", *resources])
+    whole = J.extraction(spark, sf01)
+    assert getattr(pages, job).exceptAll(getattr(whole, job)).isEmpty()
+    assert getattr(whole, job).exceptAll(getattr(pages, job)).isEmpty()
+
+
+def test_extraction_without_pages_is_empty(spark, sf01):
+    assert J.extraction(spark, sf01, []).channels.isEmpty()

@@ -23,10 +23,20 @@ def pages_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "harvest_pages")
 
 
-def extraction(spark: SparkSession, data_dir: str, limit: int = 100) -> HarvestExtraction:
-    """Extraction over the folder's landed pages, deduplicated once into a run folder."""
-    return HarvestExtraction(pages_of(spark, data_dir), limit=limit,
-                             work_dir=new_run_dir(spark, "extraction"))
+UPLOADS = ["channels", "playlistItems"]
+
+
+def extraction(spark: SparkSession, data_dir: str, resources: list[str] | None = None,
+               limit: int = 100) -> HarvestExtraction:
+    """Extraction over the folder's landed pages, deduplicated once into a run folder.
+
+    Only pages of ``resources`` (all by default) are read.  The resource is part of
+    a page's key, so leaving others out first changes no page that stays.
+    """
+    pages = pages_of(spark, data_dir)
+    if resources is not None:
+        pages = pages.where(F.col("resource").isin(resources))
+    return HarvestExtraction(pages, limit=limit, work_dir=new_run_dir(spark, "extraction"))
 
 
 def dedup_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,43 +47,43 @@ def dedup_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.landed_page_items(extraction(spark, data_dir).landed)
+    return P.landed_page_items(P.landed_pages(pages_of(spark, data_dir), with_body=False))
 
 
 def harvest_request_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.harvest_request_cost(extraction(spark, data_dir).landed)
+    return P.harvest_request_cost(P.landed_pages(pages_of(spark, data_dir), with_body=False))
 
 
 def valid_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.valid_page_chains(extraction(spark, data_dir).landed)
+    return P.valid_page_chains(extraction(spark, data_dir, P.PAGED_RESOURCES).landed)
 
 
 def page_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.page_chain_gaps(extraction(spark, data_dir).landed)
+    return P.page_chain_gaps(extraction(spark, data_dir, P.PAGED_RESOURCES).landed)
 
 
 def extract_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction(spark, data_dir).channels
+    return extraction(spark, data_dir, ["channels"]).channels
 
 
 def extract_upload_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction(spark, data_dir).upload_ids
+    return extraction(spark, data_dir, UPLOADS).upload_ids
 
 
 def batch_video_ids(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
-    return X.batch_video_ids(extraction(spark, data_dir).upload_ids, size=size)
+    return X.batch_video_ids(extraction(spark, data_dir, UPLOADS).upload_ids, size=size)
 
 
 def extract_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction(spark, data_dir).videos.drop("fetched_at")
+    return extraction(spark, data_dir, [*UPLOADS, "videos"]).videos.drop("fetched_at")
 
 
 def extract_comments(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    return extraction(spark, data_dir, limit=limit).comments
+    return extraction(spark, data_dir, [*UPLOADS, "commentThreads"], limit).comments
 
 
 def extract_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction(spark, data_dir).playlists
+    return extraction(spark, data_dir, ["playlists"]).playlists
 
 
 def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,25 +106,25 @@ def requested_ids(spark: SparkSession, data_dir: str, request_id: int | None = N
 
 
 def channel_preview(spark: SparkSession, data_dir: str, request_id: int | None = None) -> DataFrame:
-    return H.channel_preview(extraction(spark, data_dir).channels,
+    return H.channel_preview(extraction(spark, data_dir, ["channels"]).channels,
                              requested_ids(spark, data_dir, request_id))
 
 
 def channel_stat_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.channel_stat_changes(extraction(spark, data_dir).channels)
+    return H.channel_stat_changes(extraction(spark, data_dir, ["channels"]).channels)
 
 
 def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.video_view_growth(extraction(spark, data_dir).videos)
+    return H.video_view_growth(extraction(spark, data_dir, [*UPLOADS, "videos"]).videos)
 
 
 def unfetched_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = extraction(spark, data_dir)
+    x = extraction(spark, data_dir, [*UPLOADS, "videos"])
     return H.unfetched_videos(x.upload_ids, x.videos)
 
 
 def harvest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    x = extraction(spark, data_dir)
+    x = extraction(spark, data_dir, ["channels"])
     return H.harvest_coverage(x.pages, x.channel_items, x.channels)
 
 

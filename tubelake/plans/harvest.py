@@ -59,7 +59,7 @@ class HarvestExtraction:
         if partition:
             w = w.partitionBy(partition)
         w.parquet(path)
-        return self.pages.sparkSession.read.parquet(path)
+        return self.pages.sparkSession.read.schema(df.schema).parquet(path)  # also when no page is left
 
     @cached_property
     def landed(self) -> DataFrame:
