@@ -203,14 +203,17 @@ def find_repeats(spark: SparkSession, docs: DataFrame, units: Units,
                     spread = np.repeat(own.begin[at] - np.cumsum(length[at]) + length[at], length[at]) + np.arange(length[at].sum())
                     made.append((shard, batch.column("block")[row].as_py(), at.tobytes(), content[at].tobytes(), length[at].tobytes(),
                                  held.docs[own.text[at]].tobytes(), (own.begin - held.first[own.text])[at].tobytes(),
-                                 held.values[spread].tobytes()))
+                                 pa.compress(held.values[spread].tobytes(), "zstd", asbytes=True)))
                 kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 6
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in made], kind) for i, kind in enumerate(kinds)],
                                                  names=["shard", "block", "number", "content", "length", "doc", "start", "units"])
 
     def place(table: pa.Table) -> pa.Table:
         length, document, start = (np.concatenate([_numbers(x) for x in table.column(c)]) for c in ("length", "doc", "start"))
-        values = np.concatenate([_numbers(x, units.kind) for x in table.column("units")])
+        width = np.dtype(units.kind).itemsize
+        values = np.concatenate([
+            np.frombuffer(pa.decompress(x.as_py(), int(_numbers(own).sum()) * width, "zstd", asbytes=True), units.kind)
+            for x, own in zip(table.column("units"), table.column("length"), strict=True)])
         counts = [len(x.as_py()) // 8 for x in table.column("number")]
         # equal segments are looked at once, at their first place
         ends = np.cumsum(length)
