@@ -6,7 +6,6 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,13 +225,75 @@ def test_quality_tells_noise_from_text(spark, empty):
     assert all(kept[i] for i in (200, 201, 202, None)) and sum(kept[i] for i in range(60)) >= 50
 
 
-def test_model_probabilities_sum_to_one(spark):
-    table = spark.createDataFrame([("en", words(1, 300, 20))], "lang string, text string")
-    rows = quality.kneser_ney(spark, quality.count_grams(table, 3), 3).toArrow()
-    model = quality._tables(rows, 3)["en"]
-    texts = pa.array(["w1" + chr(c) for c in range(128)])
-    own = quality.log_probabilities(quality.Block.of(texts), model, 3)[2::3]
-    assert 0.9 < np.exp(own).sum() <= 1.0001  # bytes beyond ASCII have the small rest
+def test_quality_tells_senseless_order_from_text(spark):
+    draw = random.Random(8)
+    follow = {i: draw.sample(range(300), 3) for i in range(300)}  # each word has three successors
+
+    def text(i):
+        own = [i % 300]
+        while len(own) < 80:
+            own.append(draw.choice(follow[own[-1]]))
+        return [f"w{x}" for x in own]
+
+    rows = [(i, " ".join(text(i)), "en") for i in range(330)]
+    rows += [(1000 + i, " ".join(draw.sample(own, len(own))), "en") for i, own in enumerate(map(text, range(20)))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(spark, table, table.where("doc_id < 300").select("doc_id")).collect()}
+    assert not any(kept[1000 + i] for i in range(20)) and sum(kept[i] for i in range(300, 330)) >= 28
+
+
+def plain_kneser_ney(texts, order):
+    """A function for the probability of a word after others, and the known words."""
+    tables = {order: {}}
+    for own in texts:
+        own = ["<"] * (order - 1) + own + [">"]
+        for i in range(len(own) - order + 1):
+            key = tuple(own[i:i + order])
+            tables[order][key] = tables[order].get(key, 0) + 1
+    for size in range(order - 1, 0, -1):
+        tables[size] = {}
+        for key in tables[size + 1]:
+            tables[size][key[1:]] = tables[size].get(key[1:], 0) + 1
+
+    def cut(table, n):
+        seen = [sum(x == k for x in table.values()) for k in range(5)]
+        y = seen[1] / (seen[1] + 2 * seen[2]) if seen[1] + seen[2] else 0.5
+        k = min(n, 3)
+        return max(0.1, min(k - 0.1, k - (k + 1) * y * (seen[k + 1] / seen[k] if seen[k] else 0.5)))
+
+    cuts = {size: {n: cut(table, n) for n in set(table.values())} for size, table in tables.items()}
+
+    def chance(run):
+        if not run:
+            return 1 / (len(tables[1]) + 1)
+        table, own = tables[len(run)], cuts[len(run)]
+        beside = [n for key, n in table.items() if key[:-1] == run[:-1]]
+        if not beside:
+            return chance(run[1:])
+        n = table.get(run, 0)
+        return (n - own.get(n, 0) + sum(own[x] for x in beside) * chance(run[1:])) / sum(beside)
+
+    return chance, [key[0] for key in tables[1]]
+
+
+def test_perplexities_match_a_plain_model(spark):
+    texts = [words(i, 40, 25) + ("." if i % 2 else " W3, w4") for i in range(12)] + ["w1 w2 unseen w3", "w1", " "]
+    rows = [(i, x, "en", i < 4) for i, x in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, held boolean").repartition(3)
+    split = [re.findall(r"\w+|[^\w\s]+", x.lower()) for x in texts]
+    every, rest = plain_kneser_ney(split[:10], 3), plain_kneser_ney(split[4:10], 3)
+    for chance, known in (every, rest):
+        for context in (("w1", "w2"), ("<", "<"), (split[5][0], split[5][1]), ("unseen", "w1")):
+            assert abs(sum(chance((*context, x)) for x in [*known, "unseen"]) - 1) < 1e-9
+    want = {}
+    for i, own in enumerate(split):
+        own = ["<", "<", *own, ">"]
+        chance = (rest if i < 4 else every)[0]
+        want[i] = np.exp(-np.mean([np.log(chance(tuple(own[at - 2:at + 1]))) for at in range(2, len(own))]))
+    model, unknown = quality.kneser_ney(spark, quality.count_runs(docs.where("doc_id < 10"), 3), 3)
+    for head in (quality.HEAD, 60, 0):  # the last two join rare runs
+        got = {r.doc_id: r.perplexity for r in quality.perplexities(spark, docs, model, unknown, 3, head).collect()}
+        assert got.keys() == want.keys() and all(abs(got[i] / want[i] - 1) < 1e-4 for i in want)
 
 
 def test_toxicity_learns_words_and_finds_them_anywhere(spark, empty):
