@@ -73,7 +73,8 @@ def test_token_counts_equal_those_of_one_call(spark, docs, empty):
         got = tokens.count_tokens(spark, docs, path, chunk=5000, by_piece=by_piece).select("doc_id", "n_tokens")
         assert sorted(str(tuple(r)) for r in got.collect()) == want
     assert tokens.count_tokens(spark, empty, path).count() == 0
-    for text in ("x" * 9000, "H̱ello, World! " * 700, "<|endoftext|>a " * 900, "don't " * 2000):
+    for text in ("x" * 9000, "H̱ello, World! " * 700, "<|endoftext|>a " * 900, "don't " * 2000,
+                 "A <|ENDOFTEXT|> b<|EndOfText|>, C <|endoftext|>" * 90):
         assert tokens.encode_long(tokenizer, text, 1000, 60) == tokenizer.encode(text, add_special_tokens=False).ids
         assert tokens.PieceCounter(tokenizer).count([text]) == [len(tokenizer.encode(text, add_special_tokens=False))]
 

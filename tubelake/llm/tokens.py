@@ -102,7 +102,7 @@ class PieceCounter:
         self.known: dict[str, int] = {"": 0}
 
     def pieces(self, text: str) -> list[str]:
-        if not COMBINING.search(text):  # else lower-casing first could change what merges with a mark
+        if "<|" not in text and not COMBINING.search(text):  # special strings keep their case; marks could merge otherwise
             text = text.translate(LOWER_ASCII)
         return MARK.sub(r" \1 ", text.replace("\n", " ")).split(" ")
 
@@ -125,8 +125,9 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str, text
                  carry: list[str] | None = None, chunk: int = CHUNK, by_piece: bool = False) -> DataFrame:
     """``docs`` with ``n_tokens``, the tokens of each whole text.
 
-    Set ``by_piece`` for tokenizers that lower-case texts and drop white space; it
-    saves most of the time and changes no count.
+    Set ``by_piece`` for tokenizers that lower-case texts and drop white space, and
+    whose special strings begin with ``<|``; it saves most of the time and changes no
+    count.
 
     Special tokens are neither added nor cut off; their strings inside a text
     count as the tokenizer's definition says.  A null or empty text has none.
