@@ -15,10 +15,10 @@ from tubelake.llm.stage import staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below one half."""
+    """Documents whose score does not make them toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     network = toxicity.fit_toxicity(docs, labels.where(~toxicity.held_out()))
-    return toxicity.score_toxicity(spark, docs, network).where("score < 0.5").select(docs.columns)
+    return toxicity.score_toxicity(spark, docs, network).where(~toxicity.is_toxic()).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

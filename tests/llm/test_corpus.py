@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tubelake.llm import (automaton, decontaminate, near_duplicates, neighbours, packing, quality, shuffle, suffixes,
                           tokens, toxicity)
 
@@ -317,6 +318,16 @@ def test_toxicity_learns_words_and_finds_them_anywhere(spark, empty):
     assert toxicity.score_toxicity(spark, empty, network).count() == 0
 
 
+def test_training_data_loses_all_documents_called_toxic(spark, tmp_path, monkeypatch):
+    spark.range(11).selectExpr("id doc_id", "'x' text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(11).selectExpr("id doc_id", "0 toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score_toxicity", lambda spark, docs, *_, **__: docs.withColumn("score", F.col("doc_id") / 10))
+    fine = {r.doc_id for r in toxicity.toxic_documents(spark, str(tmp_path)).where("predicted = 0").collect()}
+    kept = corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == fine == {0, 1, 2}
+
+
 def test_gradients_match_differences():
     network = toxicity.Network(np.array([1, 2], np.uint64), np.array([0.5, -0.5]), np.random.default_rng(1))
     network.w = {name: x.astype(np.float64) for name, x in network.w.items()}

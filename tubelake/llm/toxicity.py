@@ -236,9 +236,14 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def is_toxic() -> F.Column:
+    """Whether a ``score`` makes a document toxic."""
+    return F.col("score") >= 0.3
+
+
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of each document, by a network fitted to the labelled ones outside the held-out quarter."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     network = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()))
     return score_toxicity(spark, docs, network, carry=["doc_id"]) \
-        .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+        .select("doc_id", held_out().alias("held_out"), "score", is_toxic().cast("int").alias("predicted"))
