@@ -318,6 +318,19 @@ def test_toxicity_learns_words_and_finds_them_anywhere(spark, empty):
     assert toxicity.score_toxicity(spark, empty, network).count() == 0
 
 
+def test_toxicity_sees_the_middle_of_unknown_words(spark):
+    draw = random.Random(12)
+
+    def text(toxic):  # invented words; each occurs once, and only the middle tells the toxic ones
+        own = ["".join(draw.choices("abcdefgh", k=4)) + ("zqzq" if toxic else "".join(draw.choices("abcdefgh", k=4)))
+               + "".join(draw.choices("abcdefgh", k=4)) for _ in range(30)]
+        return " ".join(own)
+
+    network = toxicity.train([text(i % 2) for i in range(400)], np.arange(400) % 2.0)
+    rows = spark.createDataFrame([(i, text(i % 2)) for i in range(60)], "doc_id long, text string")
+    assert np.mean([(r.score >= 0.5) == bool(r.doc_id % 2) for r in toxicity.score_toxicity(spark, rows, network).collect()]) >= 0.9
+
+
 def test_training_data_loses_all_documents_called_toxic(spark, tmp_path, monkeypatch):
     spark.range(11).selectExpr("id doc_id", "'x' text").write.parquet(f"{tmp_path}/documents.parquet")
     spark.range(11).selectExpr("id doc_id", "0 toxic").write.parquet(f"{tmp_path}/labels.parquet")

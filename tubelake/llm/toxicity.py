@@ -1,7 +1,7 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
-A word enters as the sum of three vectors: its own, if training knows it, and those
-of its first and last three characters.  Two gated recurrent layers read windows of
+A word enters as the sum of four vectors: its own, if training knows it, those of its
+first and last three bytes, and the mean over every three neighbouring bytes.  Two gated recurrent layers read windows of
 words in both directions, attention pools their states, and a logistic unit scores
 the window.  A document scores as its worst window.  Windows overlap, so that a
 phrase at a border is seen whole.  The network is trained here, in numpy.
@@ -34,11 +34,18 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Inputs:
-    """Word hashes and character keys of some texts, and their windows as rows of word positions (-1: none)."""
+    """Word hashes and character keys of some texts, and their windows as rows of word positions (-1: none).
+
+    ``kind`` numbers the distinct words.  The keys of all three neighbouring bytes of
+    kind ``i`` are ``inner[first[i]:first[i + 1]]``.
+    """
 
     words: np.ndarray
     head: np.ndarray
     tail: np.ndarray
+    kind: np.ndarray
+    inner: np.ndarray
+    first: np.ndarray
     windows: np.ndarray
     text: np.ndarray
 
@@ -49,8 +56,9 @@ def read_inputs(texts: pa.Array) -> Inputs:
     words = find_words(block, ALPHANUMERIC)
     data = np.concatenate([block.data, np.zeros(3, np.uint8)]).astype(np.uint64)
 
-    def characters(begin: np.ndarray) -> np.ndarray:
+    def characters(begin: np.ndarray, length: np.ndarray | int = 3) -> np.ndarray:
         key = data[begin] | data[begin + 1] << np.uint64(8) | data[begin + 2] << np.uint64(16)
+        key &= (np.uint64(1) << (8 * np.minimum(length, 3)).astype(np.uint64)) - np.uint64(1)
         return (mix(key) % np.uint64(CHARACTERS)).astype(np.int64)
 
     count = np.diff(words.first)
@@ -60,7 +68,20 @@ def read_inputs(texts: pa.Array) -> Inputs:
     begin = words.first[text] + turn * STEP
     windows = begin[:, None] + np.arange(WINDOW)
     windows[windows >= words.first[text + 1][:, None]] = -1
-    return Inputs(word_hashes(block, words), characters(words.starts), characters(np.maximum(words.ends - 3, words.starts)), windows, text)
+    hashes = word_hashes(block, words)
+    _, one, kind = np.unique(hashes, return_index=True, return_inverse=True)
+    length = (words.ends - words.starts)[one]
+    size = np.maximum(length - 2, 1)
+    first = np.append(0, np.cumsum(size))
+    inner = characters(np.arange(first[-1]) + np.repeat(words.starts[one] - first[:-1], size), np.repeat(length, size))
+    return Inputs(hashes, characters(words.starts), characters(np.maximum(words.ends - 3, words.starts)), kind, inner, first, windows, text)
+
+
+def means(table: np.ndarray, keys: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The mean of the rows ``table[keys[first[i]:first[i + 1]]]`` for each ``i``; none is empty."""
+    if len(first) == 1:
+        return np.zeros((0, table.shape[1]), table.dtype)
+    return np.add.reduceat(table[keys], first[:-1]) / np.diff(first)[:, None].astype(table.dtype)
 
 
 class Network:
@@ -72,7 +93,7 @@ class Network:
 
         self.vocabulary = vocabulary
         self.w = {"word": weights(len(vocabulary) + 1, INPUT, scale=0.05), "head": weights(CHARACTERS, INPUT, scale=0.02),
-                  "tail": weights(CHARACTERS, INPUT, scale=0.02), "attend": weights(2 * HIDDEN, ATTENTION), "key": weights(ATTENTION),
+                  "tail": weights(CHARACTERS, INPUT, scale=0.02), "inner": np.zeros((CHARACTERS, INPUT), np.float32), "attend": weights(2 * HIDDEN, ATTENTION), "key": weights(ATTENTION),
                   "out": weights(2 * HIDDEN), "bias": np.zeros(1, np.float32)}
         self.w["word"][1:, 0] = odds  # how much more often toxic texts have the word
         for way in "fb":
@@ -139,17 +160,24 @@ class Network:
         known = self.known(inputs.words)
         tables = {way: [self.w[name] @ self.w[f"in_{way}"] for name in ("word", "head", "tail")] for way in "fb"} \
             if not hasattr(self, "tables") else self.tables
+        inner = means(self.w["inner"], inputs.inner, inputs.first)
+        inner = {way: inner @ self.w[f"in_{way}"] for way in "fb"}
         logits = np.empty(len(inputs.windows), np.float32)
         for begin in range(0, len(logits), batch):
             at = inputs.windows[begin:begin + batch].T
             there = at >= 0
             gates = {}
+            low, high = (at[there].min(), at.max() + 1) if there.any() else (0, 0)
             for way in "fb":
-                low, high = (at[there].min(), at.max() + 1) if there.any() else (0, 0)
                 each = np.zeros((high - low + 1, 3 * HIDDEN), np.float32)  # the last row stands for no word
-                each[:-1] = tables[way][0][known[low:high]] + tables[way][1][inputs.head[low:high]] + tables[way][2][inputs.tail[low:high]]
+                each[:-1] = tables[way][0][known[low:high]] + tables[way][1][inputs.head[low:high]] + tables[way][2][inputs.tail[low:high]] \
+                    + inner[way][inputs.kind[low:high]]
                 gates[way] = each[np.where(there, at - low, high - low)] + self.w[f"shift_{way}"]
             logits[begin:begin + batch] = self.forward(gates, there)[0]
+        empty = inputs.windows[:, 0] < 0
+        if empty.any():  # alone, so that rounding does not depend on the windows beside it
+            gates = {way: np.broadcast_to(self.w[f"shift_{way}"], (WINDOW, 1, 3 * HIDDEN)) for way in "fb"}
+            logits[empty] = self.forward(gates, np.zeros((WINDOW, 1), bool))[0]
         order = np.lexsort((-logits, inputs.text))
         best = order[np.searchsorted(inputs.text[order], np.arange(rows))]
         return logits[best], best
@@ -191,12 +219,20 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, steps: int = 80,
             there = at >= 0
             index = {"word": known, "head": inputs.head, "tail": inputs.tail}
             x = sum(network.w[name][np.append(values, 0)[at]] for name, values in index.items()) * there[:, :, None]
+            used = at[there]
+            kind = inputs.kind[used]
+            size = inputs.first[kind + 1] - inputs.first[kind]
+            first = np.append(0, np.cumsum(size))
+            inner = inputs.inner[np.arange(first[-1]) + np.repeat(inputs.first[kind] - first[:-1], size)]
+            x[there] += means(network.w["inner"], inner, first)
             gates = {way: x @ network.w[f"in_{way}"] + network.w[f"shift_{way}"] for way in "fb"}
             logits, seen = network.forward(gates, there)
             gradients, below = network.backward(((sigmoid(logits) - toxic[rows]) / len(rows)).astype(np.float32), x, seen)
             for name, values in index.items():
                 gradients[name] = np.zeros_like(network.w[name])
-                np.add.at(gradients[name], values[at[there]], below[there])
+                np.add.at(gradients[name], values[used], below[there])
+            gradients["inner"] = np.zeros_like(network.w["inner"])
+            np.add.at(gradients["inner"], inner, np.repeat(below[there] / size[:, None].astype(np.float32), size, axis=0))
             step += 1
             for name, gradient in gradients.items():
                 first, second = moments[name]
