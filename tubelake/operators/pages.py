@@ -22,17 +22,19 @@ from tubelake.schemas import CHAIN_KEY, PAGE_BODY_DDL, PAGE_KEY, PAGED_RESOURCES
 
 
 def envelope(body: Column) -> Column:
-    """The page body as the elements of a JSON array around it.
+    """The page body as the first element of a JSON array, before an element that marks the end.
 
-    Inside an array, text after the object or a second object cannot pass for a
-    complete page: only a body that is one JSON object gives one element.
+    Only a body that is one JSON object leaves exactly these two: text after the
+    object breaks the array, a second object adds an element, and a bracket that
+    closes the array early hides the mark.
     """
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), PAGE_BODY_DDL)
+    return F.from_json(F.concat(F.lit("["), body, F.lit(',{"endOfPage":1}]')), PAGE_BODY_DDL)
 
 
 def page_is_good(error: Column, envelope: Column) -> Column:
     """No error and a body that parses as a JSON object."""
-    return error.isNull() & (F.size(envelope) == 1) & F.get(envelope, F.lit(0)).isNotNull()
+    return (error.isNull() & (F.size(envelope) == 2) & F.get(envelope, F.lit(0)).isNotNull()
+            & (F.get(envelope, F.lit(1)).getField("endOfPage") == 1))
 
 
 def parse_envelopes(pages: DataFrame) -> DataFrame:
@@ -54,25 +56,18 @@ def landed_pages(pages: DataFrame, with_body: bool = True) -> DataFrame:
     """One row per page: the kept copy, how many copies landed and whether it is good.
 
     The kept copy is a good one (no error, parseable body), earliest landing
-    first; if no copy is good, the earliest copy, then the smallest body with
-    nulls first.  Without ``with_body`` the raw body is dropped after parsing so
-    that only the items travel through the shuffle.
+    first; if no copy is good, the earliest copy.  Copies that landed at the same
+    moment are ordered by body, smallest first, nulls before all.  Bodies travel
+    through the shuffle as they landed, and the items of kept copies are read after it.
     """
-    parsed = parse_envelopes(pages)
-    order = [F.desc("good"), F.asc("fetched_at"), F.asc_nulls_first("body"),
-             F.asc_nulls_first("error")]
-    if not with_body:
-        # Good copies of a page carry the same items; a hash keeps ties stable.
-        parsed = parsed.withColumn("_h", F.xxhash64("body")).drop("body")
-        order = [F.desc("good"), F.asc("fetched_at"), F.asc("_h"),
-                 F.asc_nulls_first("error")]
+    judged = parse_envelopes(pages).drop("next_page_token", "items")
     by_page = Window.partitionBy(*PAGE_KEY)
-    out = (parsed
-           .withColumn("copies", F.count(F.lit(1)).over(by_page))
-           .withColumn("_rn", F.row_number().over(by_page.orderBy(*order)))
-           .where(F.col("_rn") == 1)
-           .drop("_rn", "_h"))
-    return out
+    order = [F.desc("good"), F.asc("fetched_at"), F.asc_nulls_first("body"), F.asc_nulls_first("error")]
+    kept = (judged.withColumn("copies", F.count(F.lit(1)).over(by_page))
+            .withColumn("_rn", F.row_number().over(by_page.orderBy(*order)))
+            .where(F.col("_rn") == 1).drop("_rn", "good"))
+    out = parse_envelopes(kept)
+    return out if with_body else out.drop("body")
 
 
 def dedup_landed_pages(pages: DataFrame) -> DataFrame:

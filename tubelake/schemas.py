@@ -33,7 +33,7 @@ CHANNEL_REQUESTS = T.StructType([
 
 # Envelope of response pages.  Items stay JSON text so that one malformed
 # item cannot spoil the page, and so each resource parses its own shape.
-PAGE_BODY_DDL = "array<struct<nextPageToken:string, items:string>>"
+PAGE_BODY_DDL = "array<struct<nextPageToken:string, items:string, endOfPage:int>>"
 
 ITEM_DDL = {
     "channels": (

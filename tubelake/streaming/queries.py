@@ -5,6 +5,10 @@ Spark maintains with its state store; :func:`tubelake.streaming.sinks.run_to_end
 writes the updates to a changelog whose newest rows are the current result.
 All of them give, once every row is consumed, the same answer as the batch
 job over the whole table.
+
+Results about the items on pages need the kept copy of each page, and a better
+copy can still land later.  So their stream keeps the current copies
+(:func:`kept_pages_stream`), and the results are derived from those.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tubelake.functions.columns import utc_hour, utc_instant
 from tubelake.operators import pages as P
+from tubelake.operators.extract import video_items, videos_from_items
 from tubelake.schemas import ITEM_DDL, PAGE_KEY
 
 
@@ -54,55 +59,37 @@ def failed_requests_windowed_stream(stream: DataFrame) -> DataFrame:
                     "failed_rows"))
 
 
-def comment_counts_hourly_stream(stream: DataFrame) -> DataFrame:
+def kept_pages_stream(stream: DataFrame, resource: str) -> DataFrame:
+    """The kept copy of every page of one resource, as :func:`dedup_pages_stream` keeps it."""
+    return dedup_pages_stream(stream.where(F.col("resource") == resource))
+
+
+def kept_pages(latest_rows: DataFrame) -> DataFrame:
+    """The current copies of :func:`kept_pages_stream` with their items, as :func:`pages.landed_pages` gives them."""
+    return P.parse_envelopes(dedup_pages_result(latest_rows).drop("good"))
+
+
+def comment_counts_hourly(pages: DataFrame) -> DataFrame:
     """Distinct comments per video and UTC hour of publishing, across harvests.
 
-    Comments come from every good comment page; copies of a good page carry
-    the same items, so counting distinct comment ids needs no page state.
+    A comment without an id or with an unreadable time does not count.
     """
-    s = with_good(stream).where((F.col("resource") == "commentThreads") & F.col("good"))
-    items = (s.select(F.col("request_key").alias("video_id"), F.explode("items").alias("item"))
+    items = (pages.where((F.col("resource") == "commentThreads") & F.col("good"))
+             .select(F.col("request_key").alias("video_id"), F.explode("items").alias("item"))
              .withColumn("j", F.from_json("item", ITEM_DDL["commentThreads"])))
     top = F.col("j.snippet.topLevelComment")
     ts = utc_instant(top.getField("snippet").getField("publishedAt"))
     c = (items.select("video_id", top.getField("id").alias("comment_id"),
                       utc_hour(ts).alias("hour_start"))
          .where(F.col("comment_id").isNotNull() & F.col("hour_start").isNotNull()))
-    return (c.dropDuplicates(["video_id", "hour_start", "comment_id"])
-            .groupBy("video_id", "hour_start").agg(F.count(F.lit(1)).alias("n_comments")))
-
+    return c.distinct().groupBy("video_id", "hour_start").agg(F.count(F.lit(1)).alias("n_comments"))
 
-def video_candidates_stream(stream: DataFrame) -> DataFrame:
-    """Valid video items of good pages, one row per item place, with the page's
-    earliest good landing time.
 
-    Whether an item's video was in its channel's uploads list depends on whole
-    page chains, so that filter is applied when the current state is read
-    (:func:`latest_video_stats`), over the pages landed so far.
-    """
-    from tubelake.operators.extract import video_items
-    v = video_items(with_good(stream)).where(F.col("reason").isNull())
-    return (v.groupBy("video_id", "harvest_id", "channel_id", "page_no", "pos")
-            .agg(F.min(F.struct("fetched_at", "view_count", "like_count", "comment_count"))
-                 .alias("_v"))
-            .select("video_id", "harvest_id", "channel_id", "page_no", "pos",
-                    F.col("_v.fetched_at").alias("fetched_at"),
-                    F.col("_v.view_count").alias("view_count"),
-                    F.col("_v.like_count").alias("like_count"),
-                    F.col("_v.comment_count").alias("comment_count")))
-
-
-def latest_video_stats(candidates: DataFrame, upload_ids: DataFrame) -> DataFrame:
+def latest_video_stats(pages: DataFrame, upload_ids: DataFrame) -> DataFrame:
     """Per video: the newest listed row (highest harvest, latest landing, then
     lowest channel, page and position)."""
-    listed = upload_ids.select("harvest_id", "channel_id", "video_id").distinct()
-    c = candidates.join(listed, ["harvest_id", "channel_id", "video_id"], "left_semi")
-    order = F.struct("harvest_id", "fetched_at")
-    top = c.groupBy("video_id").agg(F.max(order).alias("_top"))
-    tied = (c.join(top, "video_id")
-            .where(F.struct("harvest_id", "fetched_at") == F.col("_top")))
-    pick = tied.groupBy("video_id").agg(F.min(F.struct(
-        "channel_id", "page_no", "pos", "harvest_id", "fetched_at", "view_count", "like_count",
-        "comment_count")).alias("_b"))
-    return pick.select("video_id", *[F.col(f"_b.{c}").alias(c) for c in [
-        "channel_id", "harvest_id", "fetched_at", "view_count", "like_count", "comment_count"]])
+    c = videos_from_items(video_items(pages), upload_ids)
+    newest = F.struct((-F.col("harvest_id")).alias("harvest"), (-F.unix_micros("fetched_at")).alias("landed"), "channel_id", "page_no", "pos")
+    kept = ["channel_id", "harvest_id", "fetched_at", "view_count", "like_count", "comment_count"]
+    pick = c.groupBy("video_id").agg(F.min_by(F.struct(*kept), newest).alias("_b"))
+    return pick.select("video_id", "_b.*")
