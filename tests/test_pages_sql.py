@@ -27,6 +27,8 @@ CASES = [
     ("extract_rejects", S.EXTRACT_REJECTS_SQL),
     ("reject_reason_summary", S.REJECT_REASON_SUMMARY_SQL),
     ("channel_preview", S.CHANNEL_PREVIEW_SQL),
+    ("catalogue_history", S.CATALOGUE_HISTORY_SQL),
+    ("plan_next_harvest", S.PLAN_NEXT_HARVEST_SQL),
 ]
 
 LOAD_CASES = [

@@ -31,6 +31,8 @@ CASES = [
     ("comment_keyword_search", reports.COMMENT_KEYWORD_SEARCH_SQL, False),
     ("playlist_summary", reports.PLAYLIST_SUMMARY_SQL, False),
     ("stale_playlist_channel_names", reports.STALE_PLAYLIST_CHANNEL_NAMES_SQL, False),
+    ("commenter_retention", reports.COMMENTER_RETENTION_SQL, False),
+    ("publishing_gaps", reports.PUBLISHING_GAPS_SQL, False),
     ("warehouse_orphans", integrity.WAREHOUSE_ORPHANS_SQL, False),
     ("check_column_limits", integrity.CHECK_COLUMN_LIMITS_SQL, False),
     ("channel_row", views.CHANNEL_ROW_SQL, False),

@@ -134,3 +134,23 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.check_foreign_keys(extraction(spark, data_dir), read_stored(spark, data_dir))
+
+
+def _stored_once(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as a table of their own, and read from it."""
+    path = f"{new_run_dir(spark, name)}/{name}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of channel and video texts, written as a table."""
+    x = extraction(spark, data_dir, [*UPLOADS, "videos"])
+    return _stored_once(spark, H.catalogue_history(x.channels, x.videos), "catalogue_history")
+
+
+def plan_next_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests left undone, written as a table that the next harvest reads."""
+    x = extraction(spark, data_dir)
+    plan = H.plan_next_harvest(x.landed, x.status, x.channel_items, x.upload_ids, x.videos)
+    return _stored_once(spark, plan, "plan_next_harvest")

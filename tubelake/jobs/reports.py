@@ -197,3 +197,11 @@ def new_channel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.new_channel_ids(
         requests.parse_channel_ids(read_table(spark, data_dir, "channel_requests")),
         read_table(spark, data_dir, "channels"))
+
+
+def commenter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.commenter_retention(*_t(spark, data_dir, "video_comments", "videos"))
+
+
+def publishing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.publishing_gaps(*_t(spark, data_dir, "videos"))

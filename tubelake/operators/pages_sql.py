@@ -623,3 +623,42 @@ m_rejects AS (
     AND (harvest_id, request_key) IN (SELECT harvest_id, video_id FROM req_listed)),
 {_loads_chain("m_")},
 {_counts("m_")}"""
+
+CATALOGUE_HISTORY_SQL = f"""
+WITH e AS (
+  SELECT 'channel' AS entity, channel_id AS entity_id, harvest_id, request_key AS rk, page_no, pos, channel_name AS title, description
+  FROM ({EXTRACT_CHANNELS_SQL})
+  UNION ALL
+  SELECT 'video', video_id, harvest_id, channel_id, page_no, pos, title, description FROM ({EXTRACT_VIDEOS_SQL})),
+f AS (SELECT * FROM e QUALIFY ROW_NUMBER() OVER (PARTITION BY entity, entity_id, harvest_id ORDER BY rk, page_no, pos) = 1),
+g AS (SELECT *, CASE WHEN LAG(harvest_id) OVER w IS NOT NULL AND LAG(title) OVER w IS NOT DISTINCT FROM title
+                      AND LAG(description) OVER w IS NOT DISTINCT FROM description THEN 0 ELSE 1 END AS begins
+      FROM f WINDOW w AS (PARTITION BY entity, entity_id ORDER BY harvest_id)),
+v AS (SELECT *, SUM(begins) OVER (PARTITION BY entity, entity_id ORDER BY harvest_id) AS version FROM g)
+SELECT entity, entity_id, CAST(version AS INTEGER) AS version, MIN(title) AS title, MIN(description) AS description,
+       MIN(harvest_id) AS first_harvest_id, MAX(harvest_id) AS last_harvest_id,
+       version = MAX(version) OVER (PARTITION BY entity, entity_id) AS is_current
+FROM v GROUP BY entity, entity_id, version"""
+
+PLAN_NEXT_HARVEST_SQL = f"""
+WITH {ITEMS_CTE},
+ch AS (SELECT DISTINCT harvest_id, item->>'$.id' AS id, item->>'$.contentDetails.relatedPlaylists.uploads' AS uploads
+       FROM items WHERE resource = 'channels'),
+lists AS (SELECT harvest_id, 'playlists' AS resource, id AS request_key FROM ch
+          UNION SELECT harvest_id, 'playlistItems', uploads FROM ch),
+up AS (SELECT DISTINCT harvest_id, video_id FROM ({EXTRACT_UPLOAD_IDS_SQL})),
+vid AS (SELECT DISTINCT harvest_id, video_id FROM ({EXTRACT_VIDEOS_SQL})),
+need AS (
+  SELECT harvest_id, 'channels' AS resource, unnest(string_split(request_key, ',')) AS request_key, good AS done FROM d WHERE resource = 'channels'
+  UNION ALL
+  SELECT l.*, EXISTS (SELECT 1 FROM chain_read c WHERE c.harvest_id = l.harvest_id AND c.resource = l.resource
+                      AND c.request_key = l.request_key AND c.ended_by = 'complete') FROM lists l
+  UNION ALL
+  SELECT harvest_id, 'videos', video_id, EXISTS (SELECT 1 FROM vid WHERE vid.harvest_id = up.harvest_id AND vid.video_id = up.video_id) FROM up
+  UNION ALL
+  SELECT harvest_id, 'commentThreads', video_id, EXISTS (
+    SELECT 1 FROM d WHERE d.resource = 'commentThreads' AND d.page_no = 0 AND d.harvest_id = up.harvest_id
+      AND d.request_key = up.video_id AND (d.good OR d.error = 'commentsDisabled')) FROM up)
+SELECT resource, request_key, MAX(harvest_id) AS last_harvest_id FROM need n
+WHERE request_key <> '' AND harvest_id = (SELECT MAX(harvest_id) FROM need m WHERE m.resource = n.resource AND m.request_key = n.request_key)
+GROUP BY resource, request_key HAVING NOT bool_or(done)"""

@@ -530,3 +530,57 @@ def stale_playlist_channel_names(playlists: DataFrame, channels: DataFrame) -> D
         _names(channels), "channel_id")
     return j.where(~F.col("playlist_channel_name").eqNullSafe(F.col("channel_name"))).select(
         "playlist_id", "channel_id", "playlist_channel_name", "channel_name")
+
+
+# --- habits of commenters and channels ----------------------------------------
+
+COMMENTER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT v.channel_id, c.author_name, date_trunc('month', c.published_date) AS month
+           FROM video_comments c JOIN videos v ON c.video_id = v.video_id
+           WHERE v.channel_id IS NOT NULL AND c.author_name IS NOT NULL AND c.published_date IS NOT NULL),
+b AS (SELECT *, MIN(month) OVER (PARTITION BY channel_id, author_name) AS cohort FROM a),
+s AS (SELECT channel_id, cohort, COUNT(DISTINCT author_name) AS cohort_size FROM b GROUP BY ALL)
+SELECT channel_id, CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later,
+       COUNT(*) AS n_authors, cohort_size, COUNT(*) / cohort_size AS retention
+FROM b JOIN s USING (channel_id, cohort) GROUP BY channel_id, cohort, month, cohort_size"""
+
+
+def commenter_retention(comments: DataFrame, videos: DataFrame) -> DataFrame:
+    """How many of each channel's new commenters of a month comment there again, by months since.
+
+    Comments are cut down to one row per channel, author and month before authors are
+    assigned to the month of their first comment on the channel.
+    """
+    owners = videos.where(F.col("channel_id").isNotNull()).select("video_id", "channel_id")
+    active = comments.where(F.col("author_name").isNotNull() & F.col("published_date").isNotNull()) \
+        .select("video_id", "author_name", F.trunc("published_date", "month").alias("month")).distinct() \
+        .join(owners, "video_id").select("channel_id", "author_name", "month").distinct()
+    cohort = F.min("month").over(Window.partitionBy("channel_id", "author_name"))
+    later = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = active.withColumn("cohort_month", cohort).withColumn("months_later", later.cast("int")) \
+        .groupBy("channel_id", "cohort_month", "months_later").agg(F.count(F.lit(1)).alias("n_authors"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("n_authors"))).over(Window.partitionBy("channel_id", "cohort_month"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("n_authors") / F.col("cohort_size"))
+
+
+PUBLISHING_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT channel_id, published_date AS day FROM videos WHERE channel_id IS NOT NULL AND published_date IS NOT NULL),
+g AS (SELECT *, CAST(LEAD(day) OVER (PARTITION BY channel_id ORDER BY day) - day AS INTEGER) AS gap FROM d)
+SELECT channel_id, COUNT(*) AS publishing_days, AVG(gap) AS mean_gap_days, MAX(gap) AS longest_gap_days,
+       arg_max(day, CAST(gap AS BIGINT) * 1000000 - date_diff('day', DATE '1970-01-01', day)) AS longest_gap_start
+FROM g GROUP BY channel_id HAVING COUNT(*) > 1"""
+
+
+def publishing_gaps(videos: DataFrame) -> DataFrame:
+    """Publishing days of each channel, the mean gap between them and the longest, if there are two days or more.
+
+    Days are made distinct first, so a channel's window holds one row per day at most.
+    """
+    days = videos.where(F.col("channel_id").isNotNull() & F.col("published_date").isNotNull()) \
+        .select("channel_id", F.col("published_date").alias("day")).distinct()
+    gap = F.datediff(F.lead("day").over(Window.partitionBy("channel_id").orderBy("day")), "day")
+    longest = F.max(F.when(F.col("gap").isNotNull(), F.struct("gap", (-F.unix_date("day")).alias("early"), "day")))
+    return days.withColumn("gap", gap).groupBy("channel_id") \
+        .agg(F.count(F.lit(1)).alias("publishing_days"), F.avg("gap").alias("mean_gap_days"), longest.alias("_l")) \
+        .where("publishing_days > 1") \
+        .select("channel_id", "publishing_days", "mean_gap_days", F.col("_l.gap").alias("longest_gap_days"), F.col("_l.day").alias("longest_gap_start"))
