@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tubelake.llm.text import ALPHANUMERIC, LOWER, Block, find_words, map_text, mix, word_hashes
+from tubelake.llm.stage import staged
+from tubelake.llm.text import ALPHANUMERIC, LOWER, Block, blocks, find_words, map_text, mix, word_hashes
 
 WINDOW, STEP = 64, 48
 INPUT, HIDDEN, ATTENTION = 12, 8, 8
 VOCABULARY, CHARACTERS = 20_000, 4096
 #: Labelled documents that training reads at most, per class.
 TRAINING_ROWS = 1200
+#: Windows of a labelled document that training reads at most, the most suspicious ones, and their bytes together.
+TRAINING_WINDOWS, TRAINING_BYTES = 6, 1 << 14
 
 SCORE = [T.StructField("score", T.DoubleType())]
 
@@ -103,8 +106,8 @@ class Network:
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == words, at + 1, 0)
 
-    def forward(self, gates: dict[str, np.ndarray], there: np.ndarray) -> tuple[np.ndarray, dict]:
-        """Logits of windows from their gates' inputs (time, window, 3 * HIDDEN)."""
+    def forward(self, gates: dict[str, np.ndarray], there: np.ndarray, keep_states: bool = False) -> tuple[np.ndarray, dict]:
+        """Logits of windows from their gates' inputs (time, window, 3 * HIDDEN); training keeps the states on the way."""
         length, count = there.shape
         states = np.empty((length, count, 2 * HIDDEN), np.float32)
         kept: dict = {"f": [], "b": []}
@@ -115,7 +118,8 @@ class Network:
                 both = sigmoid(gates[way][time][:, :2 * HIDDEN] + inner[:, :2 * HIDDEN])
                 keep, reset = both[:, :HIDDEN], both[:, HIDDEN:]
                 new = np.tanh(gates[way][time][:, 2 * HIDDEN:] + reset * inner[:, 2 * HIDDEN:])
-                kept[way].append((time, state, keep, reset, inner[:, 2 * HIDDEN:], new))
+                if keep_states:
+                    kept[way].append((time, state, keep, reset, inner[:, 2 * HIDDEN:], new))
                 state = new + keep * (state - new)
                 states[time, :, offset:offset + HIDDEN] = state
         hidden = np.tanh(states @ self.w["attend"])
@@ -183,36 +187,62 @@ class Network:
         return logits[best], best
 
 
-def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, steps: int = 80, batch: int = 128, rate: float = 0.01, seed: int = 3) -> Network:
-    """Fit a network in some rounds, in which each text is represented by its worst window so far.
+def typical_words(words: np.ndarray, documents: np.ndarray, in_toxic: np.ndarray, toxic: float, clean: float) -> tuple[np.ndarray, np.ndarray]:
+    """The most common words, sorted, with the logarithm of how much more often toxic documents have them.
 
-    The first round takes the window with most words that are typical of toxic texts.
+    ``documents`` and ``in_toxic`` count the documents and toxic documents with each word.
     """
-    random = np.random.default_rng(seed)
-    inputs = read_inputs(pa.array(texts, pa.string()))
+    common = np.lexsort((words, -documents))[:VOCABULARY]
+    common = common[documents[common] >= 4]
+    common = common[np.argsort(words[common])]
+    if not len(common):
+        return np.zeros(1, np.uint64), np.zeros(1)
+    has, lacks = in_toxic[common], documents[common] - in_toxic[common]
+    return words[common], np.log((has + 0.5) / (toxic + 1)) - np.log((lacks + 0.5) / (clean + 1))
+
+
+def words_by_text(inputs: Inputs, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct word of each text once, and the number of its text."""
     owner = np.empty(len(inputs.words), np.int64)
     inside = inputs.windows >= 0
     owner[inputs.windows[inside]] = np.broadcast_to(inputs.text[:, None], inside.shape)[inside]
-    words, where = np.unique(inputs.words, return_inverse=True)
-    pairs = np.unique(where * len(texts) + owner)
-    in_toxic = np.bincount(pairs // len(texts), toxic[pairs % len(texts)], len(words))
-    documents = np.bincount(pairs // len(texts), minlength=len(words))
-    common = np.argsort(-documents, kind="stable")[:VOCABULARY]
-    common = np.sort(common[documents[common] >= 4])
-    odds = np.log((in_toxic[common] + 0.5) / (toxic.sum() + 1)) - np.log((documents[common] - in_toxic[common] + 0.5) / ((1 - toxic).sum() + 1))
-    if not len(common):
-        words, common, odds = np.zeros(1, np.uint64), np.array([0]), np.zeros(1)
-    network = Network(words[common], np.clip(odds, -4, 4) / 4, random)
+    pairs = np.unique(inputs.kind * count + owner)
+    hashes = np.empty(len(inputs.first) - 1, np.uint64)
+    hashes[inputs.kind] = inputs.words
+    return hashes[pairs // max(count, 1)], pairs % max(count, 1)
+
+
+def suspicion(inputs: Inputs, words: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """For each window the summed odds of its words that are typical of toxic texts."""
+    at = np.minimum(np.searchsorted(words, inputs.words), len(words) - 1)
+    weight = np.append(np.where(words[at] == inputs.words, np.maximum(odds[at], 0), 0), 0)
+    return weight[inputs.windows].sum(axis=1)
+
+
+def train(texts: list[str], toxic: np.ndarray, typical: tuple[np.ndarray, np.ndarray] | None = None, rounds: int = 4, steps: int = 80,
+          batch: int = 128, rate: float = 0.01, seed: int = 3) -> Network:
+    """Fit a network in some rounds, in which each text is represented by its worst window so far.
+
+    The first round takes the most suspicious window, by the ``typical`` words and their
+    odds; by default these are counted in ``texts``.
+    """
+    random = np.random.default_rng(seed)
+    inputs = read_inputs(pa.array(texts, pa.string()))
+    if typical is None:
+        found, owner = words_by_text(inputs, len(texts))
+        distinct, where = np.unique(found, return_inverse=True)
+        typical = typical_words(distinct, np.bincount(where, minlength=len(distinct)), np.bincount(where, toxic[owner], len(distinct)),
+                                toxic.sum(), (1 - toxic).sum())
+    words, odds = typical
+    network = Network(words, np.clip(odds, -4, 4) / 4, random)
     known = network.known(inputs.words)
     moments = {name: [np.zeros_like(x), np.zeros_like(x)] for name, x in network.w.items()}
-    weight = np.append(np.maximum(np.append(0, odds)[known], 0), 0)
-    typical = weight[inputs.windows].sum(axis=1)
-    order = np.lexsort((-typical, inputs.text))
+    order = np.lexsort((-suspicion(inputs, words, odds), inputs.text))
     best = order[np.searchsorted(inputs.text[order], np.arange(len(texts)))]
     step = 0
     for number in range(rounds):
         if number:
-            _, best = network.score(inputs, len(texts))
+            _, best = network.score(inputs, len(texts), batch=256)
         for _ in range(steps if len(texts) else 0):
             rows = random.integers(len(texts), size=batch)
             at = inputs.windows[best[rows]].T
@@ -226,7 +256,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, steps: int = 80,
             inner = inputs.inner[np.arange(first[-1]) + np.repeat(inputs.first[kind] - first[:-1], size)]
             x[there] += means(network.w["inner"], inner, first)
             gates = {way: x @ network.w[f"in_{way}"] + network.w[f"shift_{way}"] for way in "fb"}
-            logits, seen = network.forward(gates, there)
+            logits, seen = network.forward(gates, there, keep_states=True)
             gradients, below = network.backward(((sigmoid(logits) - toxic[rows]) / len(rows)).astype(np.float32), x, seen)
             for name, values in index.items():
                 gradients[name] = np.zeros_like(network.w[name])
@@ -242,17 +272,51 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, steps: int = 80,
     return network
 
 
+def excerpts(texts: pa.Array, words: np.ndarray, odds: np.ndarray) -> list[bytes]:
+    """The most suspicious windows of each text in order, a limited number of words and bytes."""
+    inputs, block = read_inputs(texts), Block.of(texts)
+    found = find_words(Block(LOWER[block.data], block.offsets), ALPHANUMERIC)
+    order = np.lexsort((-suspicion(inputs, words, odds), inputs.text))
+    ends = np.searchsorted(inputs.text[order], np.arange(len(texts) + 1))
+    made = []
+    for begin, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+        used = inputs.windows[np.sort(order[begin:min(end, begin + TRAINING_WINDOWS)])]
+        used = np.unique(used[used >= 0])
+        size = found.ends[used] - found.starts[used] + 1
+        used = used[np.cumsum(size) <= TRAINING_BYTES]
+        made.append(b" ".join(block.data[found.starts[x]:found.ends[x]].tobytes() for x in used))
+    return made
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Network:
     """Train on at most ``rows`` labelled documents of each class, picked by a hash of their ids.
 
-    ``labels`` (``doc_id``, ``toxic``) should leave out what accuracy is measured on.
+    ``labels`` (``doc_id``, ``toxic``) should leave out what accuracy is measured on.  Typical
+    words are counted on the executors over whole texts.  Of each text only its most
+    suspicious windows come to the driver, so what it holds does not grow with the texts.
     """
+    spark = docs.sparkSession
     labels = labels.where("doc_id is not null and toxic is not null").dropDuplicates(["doc_id"])
     picked = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for kind in (0, 1)]
-    found = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1]).select("doc_id", "toxic")), "doc_id") \
-        .select("text", "toxic", "doc_id").collect()
-    found.sort(key=lambda r: (r.doc_id, r.text or ""))
-    return train([r.text or "" for r in found], np.array([r.toxic for r in found], np.float64))
+    found = staged(spark, docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1]).select("doc_id", "toxic")), "doc_id")
+                   .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "toxicity")
+
+    def spread(batches):
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                words, owner = words_by_text(read_inputs(part.column("text")), part.num_rows)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), part.column("toxic").take(pa.array(owner))], names=["word", "toxic"])
+
+    kind = found.schema["toxic"].dataType.simpleString()
+    counts = found.select("text", "toxic").mapInArrow(spread, f"word long, toxic {kind}").groupBy("word") \
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
+    many = {r.toxic: r["count"] for r in found.groupBy("toxic").count().collect()}
+    typical = typical_words(counts["word"].to_numpy(np.int64).view(np.uint64), counts["n"].to_numpy(np.int64),
+                            counts["toxic"].to_numpy(np.int64), many.get(1, 0), many.get(0, 0))
+    cut = map_text(found, lambda part: [pa.array(excerpts(part.column("text"), *typical), pa.binary())],
+                   [T.StructField("excerpt", T.BinaryType())], carry=["doc_id", "toxic"]).collect()
+    cut.sort(key=lambda r: r.doc_id)
+    return train([bytes(r.excerpt).decode("utf-8", "ignore") for r in cut], np.array([r.toxic for r in cut], np.float64), typical)
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, network: Network, text: str = "text", carry: list[str] | None = None) -> DataFrame:
