@@ -5,7 +5,8 @@ smallest hash among its short runs of ``gram`` units is its anchor.  Equal windo
 have equal anchors, and neighbouring windows mostly share theirs, so a text is cut
 into few segments of one anchor each.
 
-1. Documents are packed into blocks, one stored row each.
+1. Documents are packed into blocks, one stored row each, in buckets by their number:
+   later steps bring what they found to the texts, which stay where they are.
 2. Each block sends its distinct anchors to shards by hash, which tell it the
    anchors that other blocks have too.  All other windows are unique.
 3. Each block sends its distinct segments with such anchors to shards by anchor.
@@ -155,7 +156,7 @@ def find_repeats(spark: SparkSession, docs: DataFrame, units: Units,
 
     packed = staged(spark, plain.mapInArrow(pack, T.StructType([
         T.StructField("block", T.LongType()), T.StructField("n_rows", T.LongType()), T.StructField("n_bytes", T.LongType()),
-        T.StructField("rows", T.ArrayType(plain.schema))])), "repeats").drop("n_rows")
+        T.StructField("rows", T.ArrayType(plain.schema))])), "repeats", by="block").drop("n_rows")
     shards = -(-(packed.agg(F.sum("n_bytes")).first()[0] or 1) // shard_bytes)
     packed = packed.drop("n_bytes")
 

@@ -9,9 +9,12 @@ from tubelake.session import new_run_dir
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def staged(spark: SparkSession, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder of the session and read it from there.
 
+    With ``by``, the rows are stored in buckets of that column, as many as the session has
+    shuffle partitions.  Later joins on it then move the other side only.
+
     Later steps then start from stored rows, also after executors are lost.  The
     shuffle files of the step are dropped as soon as it ends, since nothing reads
     them again; the session's own setting comes back afterwards.
@@ -20,6 +23,11 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(CLEANUP, "false")
     spark.conf.set(CLEANUP, "true")
     try:
+        if by:
+            buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), path.rsplit("/", 1)[1].replace("-", "_")
+            df.repartition(buckets, by).write.bucketBy(buckets, by).option("compression", "zstd") \
+                .option("path", f"{path}/rows").format("parquet").saveAsTable(table)
+            return spark.table(table)
         df.write.option("compression", "zstd").parquet(f"{path}/rows")
     finally:
         spark.conf.set(CLEANUP, before)
