@@ -10,14 +10,17 @@ reach the threshold is then decided on the full sets.
 
 Documents with equal sets are treated as one.  In each band's bucket, all are first
 compared with the one that shares most buckets with others, which joins large
-groups in one step.  Only pairs that are still apart are compared one by one.
+groups in one step.  In small buckets, pairs that are still apart are compared one by
+one.  In large ones, :func:`links_by_difference` finds the remaining links through what
+sets each document apart from most of its bucket, so near copies that are just too
+different from each other cost nothing.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +35,8 @@ MANTISSA = 10
 CHANCE = 0.4 / 2 ** MANTISSA
 #: An estimate this far below the threshold is more than four standard errors away.
 SLACK = 0.125
+#: Buckets with more documents than this are not compared pair by pair.
+LARGE = 30
 
 
 def shingle_sets(part: pa.RecordBatch, text: str, size: int) -> list[np.ndarray]:
@@ -84,6 +89,48 @@ def _near(links: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     return both.select("a", "b", "s1", "s2").mapInArrow(estimate, links.select("a", "b").schema)
 
 
+def links_by_difference(members: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all documents of a bucket which belong together.
+
+    ``members`` has ``band``, ``doc``, ``component`` and ``shingles``.  Let the core of a bucket be
+    the shingles that more than half of it has, and D(A) what only one of A and the core
+    has.  A and B differ in |D(A)| + |D(B)| - 2 |D(A) and D(B)| shingles.  They are linked if that
+    is at most (100 - percent) / (100 + percent) of |A| + |B|.  So each document has a surplus, and
+    two are linked if twice what their differences share makes up for both surpluses:
+
+    * If the surpluses sum to zero or less, both are also linked with the document of
+      the smallest surplus.  That link is enough.
+    * All others share part of their differences.  These parts are looked up by their
+      rarest shingles: of a difference that must share n, n - 1 can be left out.
+    """
+    alike, apart = 100 + percent, 100 - percent
+    spread = members.select("band", F.explode("shingles").alias("s")).groupBy("band", "s").agg(F.count(F.lit(1)).alias("c"))
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("many"))
+    core = spread.join(sizes, "band").where("2 * c > many").groupBy("band").agg(F.collect_list("s").alias("core"))
+    core = F.coalesce("core", F.array().cast("array<bigint>")), members.join(core, "band", "left")
+    added, gone = F.array_except("shingles", core[0]), F.array_except(core[0], "shingles")
+    own = core[1].select("band", "doc", "component", F.size("shingles").alias("n"),
+                         F.concat(F.transform(added, lambda x: F.struct(x.alias("s"), F.lit(True).alias("added"))),
+                                  F.transform(gone, lambda x: F.struct(x.alias("s"), F.lit(False).alias("added")))).alias("d")) \
+        .withColumn("surplus", alike * F.size("d") - apart * F.col("n"))
+    own = staged(members.sparkSession, own, "near")
+    least = own.groupBy("band").agg(F.min(F.struct("surplus", "doc")).alias("least"))
+    near_core = own.join(least, "band").where("surplus + least.surplus <= 0 and doc <> least.doc").select(F.col("doc").alias("a"), F.col("least.doc").alias("b"))
+    # parts that must be shared, at least one
+    must = F.greatest(F.lit(1), F.ceil((F.col("surplus") + F.col("least.surplus")) / (2 * alike)))
+    parts = own.join(least, "band").select("band", "doc", "component", "surplus", F.size("d").alias("size"), must.alias("must"), F.explode("d").alias("part"))
+    rare = parts.groupBy("band", "part").agg(F.count(F.lit(1)).alias("c"))
+    turn = F.row_number().over(Window.partitionBy("band", "doc").orderBy("c", "part"))
+    keys = parts.join(rare, ["band", "part"]).withColumn("turn", turn).where("c > 1 and turn <= size - must + 1")
+    one, other = (keys.select("band", "part", *(F.col(c).alias(f"{c}{i}") for c in ("doc", "component"))) for i in (1, 2))
+    pairs = one.join(other, ["band", "part"]).where("doc1 < doc2 and component1 <> component2").select("band", "doc1", "doc2").distinct()
+    sides = (own.select("band", F.col("doc").alias(f"doc{i}"), F.col("d").alias(f"d{i}"), F.col("surplus").alias(f"surplus{i}")) for i in (1, 2))
+    for side in sides:
+        pairs = pairs.join(side, [c for c in ("band", "doc1", "doc2") if c in side.columns])
+    shared = F.size(F.array_intersect("d1", "d2"))
+    return near_core.union(pairs.where(2 * alike * shared >= F.col("surplus1") + F.col("surplus2")).select("doc1", "doc2")).distinct()
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_id", text: str = "text",
                           size: int = 4, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
@@ -126,13 +173,15 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_
     hubs = buckets.join(central, "doc").groupBy("band").agg(F.max(F.struct("weight", "doc")).alias("hub")).select("band", F.col("hub.doc").alias("hub"))
     possible = (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2"))
 
-    def confirmed(links: DataFrame) -> DataFrame:
-        near = staged(spark, _near(links, classes, percent / 100), "near")
-        asked = near.select(F.col("a").alias("doc")).union(near.select("b")).distinct()
-        sets = staged(spark, map_text(
+    def sets_of(asked: DataFrame) -> DataFrame:
+        return staged(spark, map_text(
             rows.join(asked, "doc").join(classes.select("doc", "content"), "doc"),
             lambda part: _sets_of(part, size), [T.StructField("content", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))],
             carry=["doc"]).join(classes.select("doc", "content"), ["doc", "content"], "left_semi").dropDuplicates(["doc"]), "near")
+
+    def confirmed(links: DataFrame) -> DataFrame:
+        near = staged(spark, _near(links, classes, percent / 100), "near")
+        sets = sets_of(near.select(F.col("a").alias("doc")).union(near.select("b")).distinct())
         both = near.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a") \
             .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b") \
             .select("a", "b", F.size(F.array_intersect("x", "y")).alias("both"), (F.size("x") + F.size("y")).alias("sum"))
@@ -143,12 +192,19 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_
     groups = connected_components(links, "a", "b")
     placed = buckets.join(groups.withColumnRenamed("node", "doc"), "doc", "left") \
         .select("band", "doc", "n", F.coalesce("component", "doc").alias("component"))
-    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = staged(spark, placed.join(apart.select("band"), "band"), "near")
+    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("many"),
+                                       F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("same")).where("low < high")
+    apart = apart.groupBy("many", "same").agg(F.min("band").alias("band"))  # buckets of the same documents count once
+    placed = staged(spark, placed.join(apart.select("band", "many"), "band"), "near")
+    large = placed.where(F.col("many") > LARGE)
+    placed = placed.where(F.col("many") <= LARGE)
     one, other = (placed.select("band", F.col("doc").alias(d), F.col("n").alias(n), F.col("component").alias(c))
                   for d, n, c in (("a", "n1", "c1"), ("b", "n2", "c2")))
     pairs = one.join(other, "band").where((F.col("a") < F.col("b")) & (F.col("c1") != F.col("c2")) & possible).select("a", "b").distinct()
     links = links.union(confirmed(pairs.join(spokes.union(spokes.select("b", "a")), ["a", "b"], "left_anti")))
+    if not large.isEmpty():
+        sets = sets_of(large.select("doc").distinct())
+        links = links.union(links_by_difference(large.select("band", "doc", "component").join(sets.select("doc", "shingles"), "doc"), percent))
     groups = staged(spark, connected_components(links, "a", "b"), "near")
 
     named = classes.select("content", "n_shingles", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left") \
