@@ -25,8 +25,8 @@ from tubelake.llm.stage import staged
 SAMPLE = 50_000
 TREES = 12
 LEAF = 100
-#: Vectors that the opened leaves of all trees hold together, as a share of the sample.
-OPENED = 0.6
+#: Vectors that the opened leaves of all trees hold together, as a share of the sample; a vector counts once for each tree.
+OPENED = 1.4
 SHARD_ROWS = 200_000
 
 
