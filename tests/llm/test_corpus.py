@@ -114,8 +114,8 @@ def test_links_by_difference_match_all_pairs(spark):
             changed = set(draw.sample(sorted(own), 70)) | {5000 + 100 * doc + i for i in range(30)}
             sets |= {100 + doc: changed, 200 + doc: changed - {min(changed)} | {9000 + doc}}
     linked = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
-    members = spark.createDataFrame([(band, doc, doc, list(map(int, own))) for doc, own in sets.items() for band in (1, 2)],
-                                    "band long, doc long, component long, shingles array<long>")
+    members = spark.createDataFrame([(group, doc, doc, list(map(int, own))) for doc, own in sets.items() for group in (1, 2)],
+                                    "group long, doc long, component long, shingles array<long>")
     got = {(min(r.a, r.b), max(r.a, r.b)) for r in near_duplicates.links_by_difference(members, 80).collect()}
 
     def groups(links):

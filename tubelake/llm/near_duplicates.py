@@ -90,9 +90,9 @@ def _near(links: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
 
 
 def links_by_difference(members: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all documents of a bucket which belong together.
+    """Links ``a``, ``b`` that join all documents of a group which belong together.
 
-    ``members`` has ``band``, ``doc``, ``component`` and ``shingles``.  Let the core of a bucket be
+    ``members`` has ``group``, ``doc``, ``component`` and ``shingles``.  Let the core of a group be
     the shingles that more than half of it has, and D(A) what only one of A and the core
     has.  A and B differ in |D(A)| + |D(B)| - 2 |D(A) and D(B)| shingles.  They are linked if that
     is at most (100 - percent) / (100 + percent) of |A| + |B|.  So each document has a surplus, and
@@ -104,29 +104,29 @@ def links_by_difference(members: DataFrame, percent: int) -> DataFrame:
       rarest shingles: of a difference that must share n, n - 1 can be left out.
     """
     alike, apart = 100 + percent, 100 - percent
-    spread = members.select("band", F.explode("shingles").alias("s")).groupBy("band", "s").agg(F.count(F.lit(1)).alias("c"))
-    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("many"))
-    core = spread.join(sizes, "band").where("2 * c > many").groupBy("band").agg(F.collect_list("s").alias("core"))
-    core = F.coalesce("core", F.array().cast("array<bigint>")), members.join(core, "band", "left")
+    spread = members.select("group", F.explode("shingles").alias("s")).groupBy("group", "s").agg(F.count(F.lit(1)).alias("c"))
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("many"))
+    core = spread.join(sizes, "group").where("2 * c > many").groupBy("group").agg(F.collect_list("s").alias("core"))
+    core = F.coalesce("core", F.array().cast("array<bigint>")), members.join(core, "group", "left")
     added, gone = F.array_except("shingles", core[0]), F.array_except(core[0], "shingles")
-    own = core[1].select("band", "doc", "component", F.size("shingles").alias("n"),
+    own = core[1].select("group", "doc", "component", F.size("shingles").alias("n"),
                          F.concat(F.transform(added, lambda x: F.struct(x.alias("s"), F.lit(True).alias("added"))),
                                   F.transform(gone, lambda x: F.struct(x.alias("s"), F.lit(False).alias("added")))).alias("d")) \
         .withColumn("surplus", alike * F.size("d") - apart * F.col("n"))
     own = staged(members.sparkSession, own, "near")
-    least = own.groupBy("band").agg(F.min(F.struct("surplus", "doc")).alias("least"))
-    near_core = own.join(least, "band").where("surplus + least.surplus <= 0 and doc <> least.doc").select(F.col("doc").alias("a"), F.col("least.doc").alias("b"))
+    least = own.groupBy("group").agg(F.min(F.struct("surplus", "doc")).alias("least"))
+    near_core = own.join(least, "group").where("surplus + least.surplus <= 0 and doc <> least.doc").select(F.col("doc").alias("a"), F.col("least.doc").alias("b"))
     # parts that must be shared, at least one
     must = F.greatest(F.lit(1), F.ceil((F.col("surplus") + F.col("least.surplus")) / (2 * alike)))
-    parts = own.join(least, "band").select("band", "doc", "component", "surplus", F.size("d").alias("size"), must.alias("must"), F.explode("d").alias("part"))
-    rare = parts.groupBy("band", "part").agg(F.count(F.lit(1)).alias("c"))
-    turn = F.row_number().over(Window.partitionBy("band", "doc").orderBy("c", "part"))
-    keys = parts.join(rare, ["band", "part"]).withColumn("turn", turn).where("c > 1 and turn <= size - must + 1")
-    one, other = (keys.select("band", "part", *(F.col(c).alias(f"{c}{i}") for c in ("doc", "component"))) for i in (1, 2))
-    pairs = one.join(other, ["band", "part"]).where("doc1 < doc2 and component1 <> component2").select("band", "doc1", "doc2").distinct()
-    sides = (own.select("band", F.col("doc").alias(f"doc{i}"), F.col("d").alias(f"d{i}"), F.col("surplus").alias(f"surplus{i}")) for i in (1, 2))
+    parts = own.join(least, "group").select("group", "doc", "component", "surplus", F.size("d").alias("size"), must.alias("must"), F.explode("d").alias("part"))
+    rare = parts.groupBy("group", "part").agg(F.count(F.lit(1)).alias("c"))
+    turn = F.row_number().over(Window.partitionBy("group", "doc").orderBy("c", "part"))
+    keys = parts.join(rare, ["group", "part"]).withColumn("turn", turn).where("c > 1 and turn <= size - must + 1")
+    one, other = (keys.select("group", "part", *(F.col(c).alias(f"{c}{i}") for c in ("doc", "component"))) for i in (1, 2))
+    pairs = one.join(other, ["group", "part"]).where("doc1 < doc2 and component1 <> component2").select("group", "doc1", "doc2").distinct()
+    sides = (own.select("group", F.col("doc").alias(f"doc{i}"), F.col("d").alias(f"d{i}"), F.col("surplus").alias(f"surplus{i}")) for i in (1, 2))
     for side in sides:
-        pairs = pairs.join(side, [c for c in ("band", "doc1", "doc2") if c in side.columns])
+        pairs = pairs.join(side, [c for c in ("group", "doc1", "doc2") if c in side.columns])
     shared = F.size(F.array_intersect("d1", "d2"))
     return near_core.union(pairs.where(2 * alike * shared >= F.col("surplus1") + F.col("surplus2")).select("doc1", "doc2")).distinct()
 
@@ -196,7 +196,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_
                                        F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("same")).where("low < high")
     apart = apart.groupBy("many", "same").agg(F.min("band").alias("band"))  # buckets of the same documents count once
     placed = staged(spark, placed.join(apart.select("band", "many"), "band"), "near")
-    large = placed.where(F.col("many") > LARGE)
+    # the buckets of one large group mostly share their central document, so they are searched together
+    large = placed.where(F.col("many") > LARGE).join(hubs, "band").select(F.col("hub").alias("group"), "doc", "component").distinct()
     placed = placed.where(F.col("many") <= LARGE)
     one, other = (placed.select("band", F.col("doc").alias(d), F.col("n").alias(n), F.col("component").alias(c))
                   for d, n, c in (("a", "n1", "c1"), ("b", "n2", "c2")))
@@ -204,7 +205,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_
     links = links.union(confirmed(pairs.join(spokes.union(spokes.select("b", "a")), ["a", "b"], "left_anti")))
     if not large.isEmpty():
         sets = sets_of(large.select("doc").distinct())
-        links = links.union(links_by_difference(large.select("band", "doc", "component").join(sets.select("doc", "shingles"), "doc"), percent))
+        links = links.union(links_by_difference(large.join(sets.select("doc", "shingles"), "doc"), percent))
     groups = staged(spark, connected_components(links, "a", "b"), "near")
 
     named = classes.select("content", "n_shingles", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left") \
