@@ -468,7 +468,7 @@ ids AS (SELECT DISTINCT regexp_replace(regexp_replace(p, '^[\\t\\n\\x0b\\x0c\\r\
                                        '[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x{{85}}\\p{{Z}}]+$', '') AS channel_id
         FROM (SELECT unnest(string_split(id_text, ',')) AS p FROM req)),
 best AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY channel_id
-                                      ORDER BY harvest_id DESC, page_no, pos, request_key) AS rn
+                                      ORDER BY harvest_id DESC, request_key, page_no, pos) AS rn
          FROM channel_rows WHERE channel_id IN (SELECT channel_id FROM ids WHERE channel_id <> ''))
 SELECT channel_id, channel_name, description, uploads_playlist_id, video_count, view_count,
        subscriber_count, harvest_id
