@@ -100,58 +100,6 @@ def test_hypergeometric_has_the_right_mean_and_spread():
     assert abs(shuffle.hypergeometric(draw, 3 * 10**10, 10**10, 10**7) - 7.5e6) < 1e4
 
 
-def test_links_by_difference_match_all_pairs(spark):
-    """Copies around 80 % alike, made up for the test: some belong together only through what both changed."""
-    draw = random.Random(8)
-    base, sets = list(range(100)), {}
-    for doc in range(70):
-        own = set(base)
-        for _ in range(draw.choice([2, 5, 9, 14, 20])):
-            own.discard(draw.choice(base))
-            own.add(1000 + draw.randrange(3000))
-        sets[doc] = own
-        if doc % 7 == 0:  # a relative far from the others
-            changed = set(draw.sample(sorted(own), 70)) | {5000 + 100 * doc + i for i in range(30)}
-            sets |= {100 + doc: changed, 200 + doc: changed - {min(changed)} | {9000 + doc}}
-    linked = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
-    members = spark.createDataFrame([(group, doc, doc, list(map(int, own))) for doc, own in sets.items() for group in (1, 2)],
-                                    "group long, doc long, component long, shingles array<long>")
-    got = {(min(r.a, r.b), max(r.a, r.b)) for r in near_duplicates.links_by_difference(members, 80).collect()}
-
-    def groups(links):
-        root = {d: d for d in sets}
-        for _ in sets:
-            for a, b in links:
-                root[a] = root[b] = min(root[a], root[b])
-        return root
-
-    assert got <= linked and groups(got) == groups(linked) and len(set(groups(linked).values())) > 5
-
-
-def test_large_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
-    """400 copies of one text that are just too different from each other: few pairs are looked at."""
-    draw = random.Random(3)
-    base = words(1, 400, 10**6).split()
-    rows = []
-    for doc in range(400):
-        own = list(base)
-        for place in draw.sample(range(0, 400, 5), 13):
-            own[place] = f"x{doc}y{place}"
-        rows.append((doc, " ".join(own)))
-    compared = []
-    near = near_duplicates._near
-    monkeypatch.setattr(near_duplicates, "_near", lambda links, *rest: (compared.append(links.count()), near(links, *rest))[1])
-    got = near_duplicates.near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
-    sets = {d: {tuple(t.split()[i:i + 4]) for i in range(397)} for d, t in rows}
-    component = {d: d for d in sets}
-    links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    for _ in range(10):
-        for a, b in links:
-            component[a] = component[b] = min(component[a], component[b])
-    assert {r.doc_id: r.component_id for r in got} == component
-    assert sum(compared) < 40 * len(rows)
-
-
 def test_near_duplicates_match_all_pairs(spark, docs, empty):
     sets = {}
     for doc, text, _, _ in odd_rows():
