@@ -100,18 +100,25 @@ def test_hypergeometric_has_the_right_mean_and_spread():
     assert abs(shuffle.hypergeometric(draw, 3 * 10**10, 10**10, 10**7) - 7.5e6) < 1e4
 
 
-def test_near_duplicates_match_all_pairs(spark, docs, empty):
+def near_groups(rows):
+    """The shingle set and the component of each document, by comparing all pairs."""
     sets = {}
-    for doc, text, _, _ in odd_rows():
+    for doc, text in rows:
         own = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
         if doc is not None:
             sets[doc] = {tuple(own[i:i + 4]) for i in range(max(1, len(own) - 3))} if own else set()
     component = {d: d for d in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    before = None
+    while before != component:
+        before = dict(component)
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return sets, component
+
+
+def test_near_duplicates_match_all_pairs(spark, docs, empty):
+    sets, component = near_groups([row[:2] for row in odd_rows()])
     got = near_duplicates.near_duplicate_groups(spark, docs).collect()
     assert len(got) == len(odd_rows())
     for row in got:
@@ -121,6 +128,56 @@ def test_near_duplicates_match_all_pairs(spark, docs, empty):
     assert near_duplicates.near_duplicate_groups(spark, empty).count() == 0
 
 
+def revised_copies(count, length=150):
+    """Copies of one text with up to a tenth of the words replaced, dropped or added; every fifth revises an earlier copy."""
+    draw, texts = random.Random(9), [words(8, length).split()]
+    for i in range(1, count):
+        own = list(texts[draw.randrange(i)] if i % 5 == 0 else texts[0])
+        for turn in range(draw.randrange(length // 10)):
+            at = draw.randrange(len(own))
+            own[at:at + draw.choice([1, 1, 1, 0, 1])] = [f"new{i}_{turn}"] * draw.choice([1, 1, 1, 1, 0])
+        texts.append(own)
+    return [(i, " ".join(own)) for i, own in enumerate(texts)]
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    found = []
+
+    def counted(*args, search=near_duplicates.possible_links):
+        found.append(search(*args))
+        return found[-1]
+
+    monkeypatch.setattr(near_duplicates, "possible_links", counted)
+    rows = revised_copies(240)
+    sets, component = near_groups(rows)
+    got = near_duplicates.near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in got} == component
+    assert len(set(component.values())) > 40
+    assert found[0].count() < 4 * len(rows)
+
+
+@pytest.mark.parametrize("percent", [80, 65])
+def test_linked_sets_meet_in_some_key(percent):
+    draw = np.random.default_rng(3)
+    hub = np.unique(draw.integers(0, 2**64, 90, np.uint64))
+    sets = [hub]
+    for turn in range(150):
+        base = sets[draw.integers(len(sets))]
+        kept = base[draw.random(len(base)) > draw.random() * 0.2]
+        sets.append(np.unique(np.concatenate([kept, draw.integers(0, 2**64, draw.integers(12), np.uint64)])))
+    keys = [near_duplicates._lookup_keys(own, hub, percent) for own in sets]
+    entered = [{(s, c) for s, _, c, larger in zip(*k, strict=True) if not larger} for k in keys]
+    asked = [{(s, c) for s, _, c, larger in zip(*k, strict=True) if larger} for k in keys]
+    linked = 0
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets):
+            both = len(np.intersect1d(one, other))
+            if a != b and len(one) <= len(other) and 100 * both >= percent * (len(one) + len(other) - both):
+                linked += 1
+                assert entered[a] & asked[b]
+    assert linked > 100
+
+
 def test_repeated_bytes_stay_in_their_first_document(spark, docs, empty):
     rows = odd_rows()
     first = {}

@@ -9,8 +9,11 @@ buckets, corrected for chance hits, estimates their similarity first.  What may
 reach the threshold is then decided on the full sets.
 
 Documents with equal sets are treated as one.  In each band's bucket, all are first
-compared with the one that shares most buckets with others, which joins large
-groups in one step.  Only pairs that are still apart are compared one by one.
+compared with the one that shares most buckets with others, its hub, which joins
+large groups in one step.  In small buckets, pairs that are still apart are compared
+one by one.  In large ones, :func:`possible_links` looks them up by the shingles that
+the hub lacks, so that near copies which are just too different from each other
+never meet.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ MANTISSA = 10
 CHANCE = 0.4 / 2 ** MANTISSA
 #: An estimate this far below the threshold is more than four standard errors away.
 SLACK = 0.125
+#: In buckets of up to this many documents, pairs are compared directly.
+SMALL = 10
+#: Smallest set size of each size class; a class spans about 5 %.
+CLASSES = np.unique(np.ceil(1.05 ** np.arange(600)).astype(np.int64))
 
 
 def shingle_sets(part: pa.RecordBatch, text: str, size: int) -> list[np.ndarray]:
@@ -84,6 +91,63 @@ def _near(links: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     return both.select("a", "b", "s1", "s2").mapInArrow(estimate, links.select("a", "b").schema)
 
 
+def _lookup_keys(shingles: np.ndarray, hub: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Shingles by which a set is found, as (shingle, its place, size class, whether the set is the larger one).
+
+    Shingles that ``hub`` lacks come first.  Two sets linked at ``percent`` % share so
+    many shingles that they have one in common among the first few of both.  How few
+    depends on both sizes, so a set is entered once for its own class, as the smaller
+    one, and looked up in every class that its smaller partners can have.
+    """
+    n = len(shingles)
+    at = np.minimum(np.searchsorted(hub, shingles), len(hub) - 1)
+    known = hub[at] == shingles
+    ordered = np.concatenate([shingles[~known], shingles[known]])
+    least = -(-percent * n // 100)
+    own, low = (int(np.searchsorted(CLASSES, x, "right")) - 1 for x in (n, least))
+    sizes = np.concatenate([[n], np.maximum(CLASSES[low:own + 1], least)])
+    reach = n + 1 + (-percent * (n + sizes)) // (100 + percent)
+    place = np.concatenate([np.arange(r) for r in reach])
+    return (ordered[place], place + 1, np.repeat(np.concatenate([[own], np.arange(low, own + 1)]), reach),
+            np.repeat(np.arange(len(reach)) > 0, reach))
+
+
+def possible_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components within a hub's group that may be linked.
+
+    ``members`` has ``hub``, ``doc``, ``component`` and ``home``, which tells whether the document is in the
+    hub's component; ``sets`` has ``doc`` and its sorted ``shingles``.  No linked pair is
+    missing.  A document too far from its hub has more shingles of its own than a link
+    leaves room for, so it meets only documents that share some of these.
+    """
+    def keys(batches):
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("hub", "doc", "component", "home")]
+            x, y = batch.column("x"), batch.column("y")
+            for row, (hub, doc, component, home) in enumerate(zip(*columns, strict=True)):
+                own, central = (side[row].values.to_numpy().view(np.uint64) for side in (x, y))
+                shingle, place, group, larger = _lookup_keys(own, central, percent)
+                key = mix(shingle ^ mix(np.array([hub]).view(np.uint64) + mix(group.astype(np.uint64))))
+                many = len(key)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key.view(np.int64)), pa.array(larger), pa.array(np.full(many, doc)), pa.array(np.full(many, component)),
+                     pa.array(np.full(many, home)), pa.array(np.full(many, len(own))), pa.array(len(own) - place + 1)],
+                    names=["key", "larger", "doc", "component", "home", "n", "rest"])
+
+    both = members.join(sets.select("doc", F.col("shingles").alias("x")), "doc") \
+        .join(sets.select(F.col("doc").alias("hub"), F.col("shingles").alias("y")), "hub")
+    found = staged(members.sparkSession, both.select("hub", "doc", "component", "home", "x", "y").mapInArrow(
+        keys, "key long, larger boolean, doc long, component long, home boolean, n long, rest long"), "near", by="key")
+    mixed = found.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    found = found.join(mixed, "key")
+    small, large = (found.where(F.col("larger") == larger).select("key", *(F.col(c).alias(f"{c}{i}") for c in ("doc", "component", "home", "n", "rest")))
+                    for i, larger in ((1, False), (2, True)))
+    fits = f"component1 <> component2 and n1 <= n2 and {percent} * (n1 + n2) <= {100 + percent} * least(rest1, rest2)"
+    # two documents of the hub's component need no further link, so these never meet
+    pairs = small.where("not home1").join(large, "key").where(fits).union(small.where("home1").join(large.where("not home2"), "key").where(fits))
+    return pairs.select(F.least("doc1", "doc2").alias("a"), F.greatest("doc1", "doc2").alias("b")).distinct()
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_id", text: str = "text",
                           size: int = 4, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
@@ -126,13 +190,15 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_
     hubs = buckets.join(central, "doc").groupBy("band").agg(F.max(F.struct("weight", "doc")).alias("hub")).select("band", F.col("hub.doc").alias("hub"))
     possible = (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2"))
 
-    def confirmed(links: DataFrame) -> DataFrame:
-        near = staged(spark, _near(links, classes, percent / 100), "near")
-        asked = near.select(F.col("a").alias("doc")).union(near.select("b")).distinct()
-        sets = staged(spark, map_text(
+    def sets_of(asked: DataFrame) -> DataFrame:
+        return staged(spark, map_text(
             rows.join(asked, "doc").join(classes.select("doc", "content"), "doc"),
             lambda part: _sets_of(part, size), [T.StructField("content", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))],
             carry=["doc"]).join(classes.select("doc", "content"), ["doc", "content"], "left_semi").dropDuplicates(["doc"]), "near")
+
+    def confirmed(links: DataFrame) -> DataFrame:
+        near = staged(spark, _near(links, classes, percent / 100), "near")
+        sets = sets_of(near.select(F.col("a").alias("doc")).union(near.select("b")).distinct())
         both = near.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a") \
             .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b") \
             .select("a", "b", F.size(F.array_intersect("x", "y")).alias("both"), (F.size("x") + F.size("y")).alias("sum"))
@@ -142,12 +208,20 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_
     links = confirmed(spokes)
     groups = connected_components(links, "a", "b")
     placed = buckets.join(groups.withColumnRenamed("node", "doc"), "doc", "left") \
-        .select("band", "doc", "n", F.coalesce("component", "doc").alias("component"))
+        .select("band", "doc", "n", "many", F.coalesce("component", "doc").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = staged(spark, placed.join(apart.select("band"), "band"), "near")
+    homes = groups.select(F.col("node").alias("hub"), F.col("component").alias("center"))
+    members = placed.where(F.col("many") > SMALL).join(hubs, "band").select("hub", "doc", "component").distinct().join(homes, "hub", "left") \
+        .select("hub", "doc", "component", (F.col("component") == F.coalesce("center", "hub")).alias("home"))
+    members = staged(spark, members, "near")
+    placed = placed.where(F.col("many") <= SMALL)
     one, other = (placed.select("band", F.col("doc").alias(d), F.col("n").alias(n), F.col("component").alias(c))
                   for d, n, c in (("a", "n1", "c1"), ("b", "n2", "c2")))
-    pairs = one.join(other, "band").where((F.col("a") < F.col("b")) & (F.col("c1") != F.col("c2")) & possible).select("a", "b").distinct()
+    pairs = one.join(other, "band").where((F.col("a") < F.col("b")) & (F.col("c1") != F.col("c2")) & possible).select("a", "b")
+    if not members.isEmpty():
+        pairs = pairs.union(possible_links(members, sets_of(members.select("doc").distinct()), percent))
+    pairs = pairs.distinct()
     links = links.union(confirmed(pairs.join(spokes.union(spokes.select("b", "a")), ["a", "b"], "left_anti")))
     groups = staged(spark, connected_components(links, "a", "b"), "near")
 
