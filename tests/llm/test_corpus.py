@@ -153,29 +153,31 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     got = near_duplicates.near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {row.doc_id: row.component_id for row in got} == component
     assert len(set(component.values())) > 40
-    assert found[0].count() < 4 * len(rows)
+    assert found[0].count() < 2 * len(rows)
 
 
 @pytest.mark.parametrize("percent", [80, 65])
-def test_linked_sets_meet_in_some_key(percent):
+def test_possible_links_join_all_that_is_linked(spark, percent):
     draw = np.random.default_rng(3)
-    hub = np.unique(draw.integers(0, 2**64, 90, np.uint64))
-    sets = [hub]
-    for turn in range(150):
+    sets = [np.unique(draw.integers(-2**63, 2**63, 90))]
+    for _ in range(150):
         base = sets[draw.integers(len(sets))]
         kept = base[draw.random(len(base)) > draw.random() * 0.2]
-        sets.append(np.unique(np.concatenate([kept, draw.integers(0, 2**64, draw.integers(12), np.uint64)])))
-    keys = [near_duplicates._lookup_keys(own, hub, percent) for own in sets]
-    entered = [{(s, c) for s, _, c, larger in zip(*k, strict=True) if not larger} for k in keys]
-    asked = [{(s, c) for s, _, c, larger in zip(*k, strict=True) if larger} for k in keys]
-    linked = 0
-    for a, one in enumerate(sets):
-        for b, other in enumerate(sets):
-            both = len(np.intersect1d(one, other))
-            if a != b and len(one) <= len(other) and 100 * both >= percent * (len(one) + len(other) - both):
-                linked += 1
-                assert entered[a] & asked[b]
-    assert linked > 100
+        sets.append(np.unique(np.concatenate([kept, draw.integers(-2**63, 2**63, draw.integers(12))])))
+    linked = {(a, b) for b, other in enumerate(sets) for a, one in enumerate(sets[:b])
+              if (100 + percent) * len(np.intersect1d(one, other)) >= percent * (len(one) + len(other))}
+    rows = [(i, np.sort(own.view(np.uint64)).view(np.int64).tolist()) for i, own in enumerate(sets)]
+    members = spark.createDataFrame([(7, i, i, i % 3) for i in range(len(sets))], "hub long, doc long, component long, weight long")
+    found = near_duplicates.possible_links(members, spark.createDataFrame(rows, "doc long, shingles array<long>"), percent).collect()
+
+    def joined(links):
+        group = list(range(len(sets)))
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        return [group.index(g) for g in group]
+
+    assert len(linked) > 100
+    assert joined(linked) == joined(linked & {(row.a, row.b) for row in found})
 
 
 def test_repeated_bytes_stay_in_their_first_document(spark, docs, empty):

@@ -11,9 +11,9 @@ reach the threshold is then decided on the full sets.
 Documents with equal sets are treated as one.  In each band's bucket, all are first
 compared with the one that shares most buckets with others, its hub, which joins
 large groups in one step.  In small buckets, pairs that are still apart are compared
-one by one.  In large ones, :func:`possible_links` looks them up by the shingles that
-the hub lacks, so that near copies which are just too different from each other
-never meet.
+one by one.  In large ones, :func:`possible_links` looks them up by what sets each
+document apart from the others, so that near copies which are just too different
+from each other never meet.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ CHANCE = 0.4 / 2 ** MANTISSA
 SLACK = 0.125
 #: In buckets of up to this many documents, pairs are compared directly.
 SMALL = 10
-#: Smallest set size of each size class; a class spans about 5 %.
-CLASSES = np.unique(np.ceil(1.05 ** np.arange(600)).astype(np.int64))
+#: So many documents tell what is common in a large bucket.
+CENTRAL = 5
 
 
 def shingle_sets(part: pa.RecordBatch, text: str, size: int) -> list[np.ndarray]:
@@ -91,61 +91,61 @@ def _near(links: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     return both.select("a", "b", "s1", "s2").mapInArrow(estimate, links.select("a", "b").schema)
 
 
-def _lookup_keys(shingles: np.ndarray, hub: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
-    """Shingles by which a set is found, as (shingle, its place, size class, whether the set is the larger one).
-
-    Shingles that ``hub`` lacks come first.  Two sets linked at ``percent`` % share so
-    many shingles that they have one in common among the first few of both.  How few
-    depends on both sizes, so a set is entered once for its own class, as the smaller
-    one, and looked up in every class that its smaller partners can have.
-    """
-    n = len(shingles)
-    at = np.minimum(np.searchsorted(hub, shingles), len(hub) - 1)
-    known = hub[at] == shingles
-    ordered = np.concatenate([shingles[~known], shingles[known]])
-    least = -(-percent * n // 100)
-    own, low = (int(np.searchsorted(CLASSES, x, "right")) - 1 for x in (n, least))
-    sizes = np.concatenate([[n], np.maximum(CLASSES[low:own + 1], least)])
-    reach = n + 1 + (-percent * (n + sizes)) // (100 + percent)
-    place = np.concatenate([np.arange(r) for r in reach])
-    return (ordered[place], place + 1, np.repeat(np.concatenate([[own], np.arange(low, own + 1)]), reach),
-            np.repeat(np.arange(len(reach)) > 0, reach))
+def _apart(batches):
+    """For each row what only one of ``sets[0]`` and the core of ``sets[1:]`` has, and the size of the first."""
+    for batch in batches:
+        found, sizes = [], []
+        for row in batch.column("sets"):
+            own, *central = (x.values.to_numpy().view(np.uint64) for x in row)
+            values, counts = np.unique(np.concatenate(central), return_counts=True)
+            core = values[2 * counts > len(central)]
+            found.append(np.concatenate([np.setdiff1d(own, core, True), np.setdiff1d(core, own, True)]).view(np.int64))
+            sizes.append(len(own))
+        yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("hub", "doc", "component")] + [pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                                         names=["hub", "doc", "component", "n", "apart"])
 
 
 def possible_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different components within a hub's group that may be linked.
-
-    ``members`` has ``hub``, ``doc``, ``component`` and ``home``, which tells whether the document is in the
-    hub's component; ``sets`` has ``doc`` and its sorted ``shingles``.  No linked pair is
-    missing.  A document too far from its hub has more shingles of its own than a link
-    leaves room for, so it meets only documents that share some of these.
+    """Pairs ``a``, ``b`` within a hub's group that may join different components.
+
+    ``members`` has ``hub``, ``doc``, ``component`` and ``weight``; ``sets`` has ``doc`` and its sorted
+    ``shingles``.  The core of a group is what most of its ``CENTRAL`` weightiest documents share.
+    Let D(A) be the shingles that only one of A and the core has.  A and B differ in
+    |D(A)| + |D(B)| - 2 |D(A) and D(B)| shingles, and are linked if these are at most
+    (100 - percent) / (100 + percent) of |A| + |B|.  What D(A) exceeds that share of |A| by is
+    A's surplus, and twice what D(A) and D(B) share must make up for both surpluses:
+
+    * If two surpluses sum to zero or less, both documents are also linked with that of the
+      smallest surplus.  These links are enough.
+    * In any other pair, one document is too far off for that link, and both share part of
+      their differences.  Sets that must share m shingles have one in common among all but m - 1
+      of each.  Shingles that the core lacks come first, so copies with changes of
+      their own never meet.
     """
-    def keys(batches):
-        for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("hub", "doc", "component", "home")]
-            x, y = batch.column("x"), batch.column("y")
-            for row, (hub, doc, component, home) in enumerate(zip(*columns, strict=True)):
-                own, central = (side[row].values.to_numpy().view(np.uint64) for side in (x, y))
-                shingle, place, group, larger = _lookup_keys(own, central, percent)
-                key = mix(shingle ^ mix(np.array([hub]).view(np.uint64) + mix(group.astype(np.uint64))))
-                many = len(key)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(larger), pa.array(np.full(many, doc)), pa.array(np.full(many, component)),
-                     pa.array(np.full(many, home)), pa.array(np.full(many, len(own))), pa.array(len(own) - place + 1)],
-                    names=["key", "larger", "doc", "component", "home", "n", "rest"])
-
-    both = members.join(sets.select("doc", F.col("shingles").alias("x")), "doc") \
-        .join(sets.select(F.col("doc").alias("hub"), F.col("shingles").alias("y")), "hub")
-    found = staged(members.sparkSession, both.select("hub", "doc", "component", "home", "x", "y").mapInArrow(
-        keys, "key long, larger boolean, doc long, component long, home boolean, n long, rest long"), "near", by="key")
-    mixed = found.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    found = found.join(mixed, "key")
-    small, large = (found.where(F.col("larger") == larger).select("key", *(F.col(c).alias(f"{c}{i}") for c in ("doc", "component", "home", "n", "rest")))
-                    for i, larger in ((1, False), (2, True)))
-    fits = f"component1 <> component2 and n1 <= n2 and {percent} * (n1 + n2) <= {100 + percent} * least(rest1, rest2)"
-    # two documents of the hub's component need no further link, so these never meet
-    pairs = small.where("not home1").join(large, "key").where(fits).union(small.where("home1").join(large.where("not home2"), "key").where(fits))
-    return pairs.select(F.least("doc1", "doc2").alias("a"), F.greatest("doc1", "doc2").alias("b")).distinct()
+    spark, whole = members.sparkSession, 100 + percent
+    heaviest = [F.max(F.when(F.pmod(F.xxhash64("doc"), F.lit(CENTRAL)) == i, F.struct("weight", "doc")))["doc"] for i in range(CENTRAL)]
+    central = members.groupBy("hub").agg(F.array_compact(F.array(*heaviest)).alias("doc")).select("hub", F.explode("doc").alias("doc"))
+    central = central.join(sets, "doc").groupBy("hub").agg(F.collect_list("shingles").alias("central"))
+    own = members.join(sets, "doc").join(central, "hub").select("hub", "doc", "component", F.concat(F.array("shingles"), "central").alias("sets"))
+    own = own.mapInArrow(_apart, "hub long, doc long, component long, n long, apart array<long>") \
+        .withColumn("surplus", whole * F.size("apart") - (100 - percent) * F.col("n"))
+    own = staged(spark, own, "near")
+    own = own.join(own.groupBy("hub").agg(F.min(F.struct("surplus", "doc")).alias("least")), "hub")
+    spokes = own.where("surplus + least.surplus <= 0 and doc <> least.doc").select("doc", "least.doc")
+    far = F.col("surplus") + F.col("least.surplus") > 0
+    # all but (m - 1) shingles, with the least m that a far partner, or any partner of a far document, leaves
+    brief, full = (F.size("apart") + 1 - F.ceil(x / (2 * whole)) for x in (F.col("surplus") - F.col("least.surplus") + 1, F.col("surplus") + F.col("least.surplus")))
+    keys = own.select("hub", "doc", "component", "surplus", F.size("apart").alias("size"), far.alias("far"), brief.alias("brief"), full.alias("full"),
+                      F.posexplode("apart").alias("place", "part")).where("place < brief or far and place < full") \
+        .select(F.xxhash64("hub", "part").alias("key"), "doc", "component", "surplus", (F.col("size") - F.col("place")).alias("rest"),
+                F.expr("place < brief").alias("brief"), F.expr("far and place < full").alias("full"))
+    keys = staged(spark, keys, "near", by="key")
+    mixed = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    keys = keys.join(mixed, "key")
+    one, other = (keys.where(role).select("key", *(F.col(c).alias(f"{c}{i}") for c in ("doc", "component", "surplus", "rest")))
+                  for i, role in ((1, "brief"), (2, "full")))
+    pairs = one.join(other, "key").where(f"component1 <> component2 and surplus1 + surplus2 <= {2 * whole} * least(rest1, rest2)").select("doc1", "doc2")
+    return spokes.toDF("doc1", "doc2").union(pairs).select(F.least("doc1", "doc2").alias("a"), F.greatest("doc1", "doc2").alias("b")).distinct()
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_id", text: str = "text",
@@ -211,10 +211,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_
         .select("band", "doc", "n", "many", F.coalesce("component", "doc").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = staged(spark, placed.join(apart.select("band"), "band"), "near")
-    homes = groups.select(F.col("node").alias("hub"), F.col("component").alias("center"))
-    members = placed.where(F.col("many") > SMALL).join(hubs, "band").select("hub", "doc", "component").distinct().join(homes, "hub", "left") \
-        .select("hub", "doc", "component", (F.col("component") == F.coalesce("center", "hub")).alias("home"))
-    members = staged(spark, members, "near")
+    members = placed.where(F.col("many") > SMALL).join(hubs, "band").select("hub", "doc", "component").distinct()
+    members = staged(spark, members.join(central, "doc"), "near")
     placed = placed.where(F.col("many") <= SMALL)
     one, other = (placed.select("band", F.col("doc").alias(d), F.col("n").alias(n), F.col("component").alias(c))
                   for d, n, c in (("a", "n1", "c1"), ("b", "n2", "c2")))
