@@ -38,7 +38,7 @@ SLACK = 0.125
 #: In buckets of up to this many documents, pairs are compared directly.
 SMALL = 10
 #: So many documents tell what is common in a large bucket.
-CENTRAL = 5
+CENTRAL = 15
 
 
 def shingle_sets(part: pa.RecordBatch, text: str, size: int) -> list[np.ndarray]:
@@ -91,20 +91,6 @@ def _near(links: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     return both.select("a", "b", "s1", "s2").mapInArrow(estimate, links.select("a", "b").schema)
 
 
-def _apart(batches):
-    """For each row what only one of ``sets[0]`` and the core of ``sets[1:]`` has, and the size of the first."""
-    for batch in batches:
-        found, sizes = [], []
-        for row in batch.column("sets"):
-            own, *central = (x.values.to_numpy().view(np.uint64) for x in row)
-            values, counts = np.unique(np.concatenate(central), return_counts=True)
-            core = values[2 * counts > len(central)]
-            found.append(np.concatenate([np.setdiff1d(own, core, True), np.setdiff1d(core, own, True)]).view(np.int64))
-            sizes.append(len(own))
-        yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("hub", "doc", "component")] + [pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-                                         names=["hub", "doc", "component", "n", "apart"])
-
-
 def possible_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` within a hub's group that may join different components.
 
@@ -119,22 +105,25 @@ def possible_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
       smallest surplus.  These links are enough.
     * In any other pair, one document is too far off for that link, and both share part of
       their differences.  Sets that must share m shingles have one in common among all but m - 1
-      of each.  Shingles that the core lacks come first, so copies with changes of
-      their own never meet.
+      of each.  m follows from the smallest surplus of those too far off.  Shingles that the
+      core lacks come first, so copies with changes of their own never meet.
     """
     spark, whole = members.sparkSession, 100 + percent
     heaviest = [F.max(F.when(F.pmod(F.xxhash64("doc"), F.lit(CENTRAL)) == i, F.struct("weight", "doc")))["doc"] for i in range(CENTRAL)]
-    central = members.groupBy("hub").agg(F.array_compact(F.array(*heaviest)).alias("doc")).select("hub", F.explode("doc").alias("doc"))
-    central = central.join(sets, "doc").groupBy("hub").agg(F.collect_list("shingles").alias("central"))
-    own = members.join(sets, "doc").join(central, "hub").select("hub", "doc", "component", F.concat(F.array("shingles"), "central").alias("sets"))
-    own = own.mapInArrow(_apart, "hub long, doc long, component long, n long, apart array<long>") \
+    central = members.groupBy("hub").agg(F.array_compact(F.array(*heaviest)).alias("doc")).select("hub", F.size("doc").alias("many"), F.explode("doc").alias("doc"))
+    core = central.join(sets, "doc").select("hub", "many", F.explode("shingles").alias("part")).groupBy("hub", "many", "part").count() \
+        .where("2 * count > many").groupBy("hub").agg(F.array_sort(F.collect_list("part")).alias("core"))
+    own = members.join(sets, "doc").join(core, "hub", "left").withColumn("core", F.coalesce("core", F.array().cast("array<long>")))
+    own = own.select("hub", "doc", "component", F.size("shingles").cast("long").alias("n"),
+                     F.concat(F.array_except("shingles", "core"), F.array_except("core", "shingles")).alias("apart")) \
         .withColumn("surplus", whole * F.size("apart") - (100 - percent) * F.col("n"))
     own = staged(spark, own, "near")
     own = own.join(own.groupBy("hub").agg(F.min(F.struct("surplus", "doc")).alias("least")), "hub")
     spokes = own.where("surplus + least.surplus <= 0 and doc <> least.doc").select("doc", "least.doc")
     far = F.col("surplus") + F.col("least.surplus") > 0
-    # all but (m - 1) shingles, with the least m that a far partner, or any partner of a far document, leaves
-    brief, full = (F.size("apart") + 1 - F.ceil(x / (2 * whole)) for x in (F.col("surplus") - F.col("least.surplus") + 1, F.col("surplus") + F.col("least.surplus")))
+    own = own.join(own.where(far).groupBy("hub").agg(F.min("surplus").alias("distant")), "hub")
+    # all but (m - 1) shingles, with the least m that any far partner, or any partner of a far document, leaves
+    brief, full = (F.size("apart") + 1 - F.ceil((F.col("surplus") + F.col(x)) / (2 * whole)) for x in ("distant", "least.surplus"))
     keys = own.select("hub", "doc", "component", "surplus", F.size("apart").alias("size"), far.alias("far"), brief.alias("brief"), full.alias("full"),
                       F.posexplode("apart").alias("place", "part")).where("place < brief or far and place < full") \
         .select(F.xxhash64("hub", "part").alias("key"), "doc", "component", "surplus", (F.col("size") - F.col("place")).alias("rest"),
