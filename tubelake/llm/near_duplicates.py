@@ -150,7 +150,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_
 
     def compute(part: pa.RecordBatch) -> list:
         sets = shingle_sets(part, text, size)
-        content = [int(run_hashes(x, np.array([0]), np.array([len(x)]))[0].view(np.int64)) if len(x) else None for x in sets]
+        content = [_set_hash(x) for x in sets]
         return [pa.array(list(map(len, sets)), pa.int64()), pa.array(content, pa.int64()),
                 pa.array([sketch(x).tobytes() if len(x) else None for x in sets], pa.binary())]
 
@@ -179,15 +179,14 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_
     hubs = buckets.join(central, "doc").groupBy("band").agg(F.max(F.struct("weight", "doc")).alias("hub")).select("band", F.col("hub.doc").alias("hub"))
     possible = (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2"))
 
-    def sets_of(asked: DataFrame) -> DataFrame:
-        return staged(spark, map_text(
-            rows.join(asked, "doc").join(classes.select("doc", "content"), "doc"),
-            lambda part: _sets_of(part, size), [T.StructField("content", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))],
-            carry=["doc"]).join(classes.select("doc", "content"), ["doc", "content"], "left_semi").dropDuplicates(["doc"]), "near")
+    # in buckets by document, so that joins with the sets move the other side only
+    asked = buckets.select("doc").distinct().join(classes.select("doc", F.col("content").alias("known")), "doc")
+    sets = map_text(rows.join(asked, "doc"), lambda part: _sets_of(part, size), [T.StructField("shingles", T.ArrayType(T.LongType()))],
+                    carry=["doc"], also=["known"])
+    sets = staged(spark, sets.where("shingles is not null").dropDuplicates(["doc"]), "near", by="doc")
 
     def confirmed(links: DataFrame) -> DataFrame:
         near = staged(spark, _near(links, classes, percent / 100), "near")
-        sets = sets_of(near.select(F.col("a").alias("doc")).union(near.select("b")).distinct())
         both = near.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a") \
             .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b") \
             .select("a", "b", F.size(F.array_intersect("x", "y")).alias("both"), (F.size("x") + F.size("y")).alias("sum"))
@@ -207,7 +206,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_
                   for d, n, c in (("a", "n1", "c1"), ("b", "n2", "c2")))
     pairs = one.join(other, "band").where((F.col("a") < F.col("b")) & (F.col("c1") != F.col("c2")) & possible).select("a", "b")
     if not members.isEmpty():
-        pairs = pairs.union(possible_links(members, sets_of(members.select("doc").distinct()), percent))
+        pairs = pairs.union(possible_links(members, sets, percent))
     pairs = pairs.distinct()
     links = links.union(confirmed(pairs.join(spokes.union(spokes.select("b", "a")), ["a", "b"], "left_anti")))
     groups = staged(spark, connected_components(links, "a", "b"), "near")
@@ -219,10 +218,15 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, doc: str = "doc_
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _set_hash(own: np.ndarray) -> int | None:
+    return int(run_hashes(own, np.array([0]), np.array([len(own)]))[0].view(np.int64)) if len(own) else None
+
+
 def _sets_of(part: pa.RecordBatch, size: int) -> list:
+    """The shingles of each text whose set has the hash ``known``: rows that repeat an id may hold other texts."""
     sets = shingle_sets(part, "text", size)
-    content = [int(run_hashes(x, np.array([0]), np.array([len(x)]))[0].view(np.int64)) if len(x) else None for x in sets]
-    return [pa.array(content, pa.int64()), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))]
+    known = part.column("known").to_pylist()
+    return [pa.array([x.view(np.int64) if _set_hash(x) == own else None for x, own in zip(sets, known, strict=True)], pa.list_(pa.int64()))]
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
