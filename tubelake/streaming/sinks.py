@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tubelake.plans.warehouse import path_exists
 
 
 def changelog_writer(path: str):
@@ -21,9 +24,16 @@ def changelog_writer(path: str):
     return write
 
 
-def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row of every key in a changelog (a partial aggregation per key)."""
-    log = spark.read.parquet(path)
+def latest(spark: SparkSession, path: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
+    """The newest row of every key in a changelog (a partial aggregation per key).
+
+    With the ``schema`` of its rows, a changelog that no batch has written to is empty.
+    """
+    if schema is None:
+        log = spark.read.parquet(path)
+    else:
+        full = StructType([*schema.fields, StructField("epoch", IntegerType())])
+        log = spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
     cols = [c for c in log.columns if c not in keys and c != "epoch"]
     best = log.groupBy(*keys).agg(F.max(F.struct("epoch", *cols)).alias("_b"))
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
