@@ -377,6 +377,22 @@ def test_toxicity_learns_words_and_finds_them_anywhere(spark, empty):
     assert toxicity.score_toxicity(spark, empty, network).count() == 0
 
 
+def test_toxicity_is_trained_in_a_task(spark, empty, monkeypatch):
+    driver, train = os.getpid(), toxicity.train
+
+    def apart(texts, *rest):
+        assert os.getpid() != driver or not texts
+        return train(texts, *rest)
+
+    monkeypatch.setattr(toxicity, "train", apart)
+    rows = [(i, words(i, 80) + " grumfix" * (i % 2), i % 2) for i in range(60)]  # an invented insult
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3)
+    network = toxicity.fit_toxicity(table, table.select("doc_id", "toxic"))
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(spark, table, network).collect()}
+    assert np.mean([(got[i] >= 0.5) == bool(i % 2) for i in got]) >= 0.9
+    assert toxicity.fit_toxicity(empty, table.select("doc_id", "toxic")).w.keys() == network.w.keys()
+
+
 def test_toxicity_sees_the_middle_of_unknown_words(spark):
     draw = random.Random(12)
 

@@ -9,6 +9,7 @@ phrase at a border is seen whole.  The network is trained here, in numpy.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -292,8 +293,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     """Train on at most ``rows`` labelled documents of each class, picked by a hash of their ids.
 
     ``labels`` (``doc_id``, ``toxic``) should leave out what accuracy is measured on.  Typical
-    words are counted on the executors over whole texts.  Of each text only its most
-    suspicious windows come to the driver, so what it holds does not grow with the texts.
+    words are counted on the executors over whole texts.  One task trains on the most
+    suspicious windows of each text, so what it holds does not grow with the texts, and
+    only the network comes to the driver.
     """
     spark = docs.sparkSession
     labels = labels.where("doc_id is not null and toxic is not null").dropDuplicates(["doc_id"])
@@ -309,14 +311,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
     kind = found.schema["toxic"].dataType.simpleString()
     counts = found.select("text", "toxic").mapInArrow(spread, f"word long, toxic {kind}").groupBy("word") \
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow()
     many = {r.toxic: r["count"] for r in found.groupBy("toxic").count().collect()}
-    typical = typical_words(counts["word"].to_numpy(np.int64).view(np.uint64), counts["n"].to_numpy(np.int64),
-                            counts["toxic"].to_numpy(np.int64), many.get(1, 0), many.get(0, 0))
+    typical = typical_words(counts["word"].to_numpy().view(np.uint64), counts["n"].to_numpy(),
+                            counts["toxic"].to_numpy().astype(np.int64), many.get(1, 0), many.get(0, 0))
+    if not many:
+        return train([], np.zeros(0), typical)
     cut = map_text(found, lambda part: [pa.array(excerpts(part.column("text"), *typical), pa.binary())],
-                   [T.StructField("excerpt", T.BinaryType())], carry=["doc_id", "toxic"]).collect()
-    cut.sort(key=lambda r: r.doc_id)
-    return train([bytes(r.excerpt).decode("utf-8", "ignore") for r in cut], np.array([r.toxic for r in cut], np.float64), typical)
+                   [T.StructField("excerpt", T.BinaryType())], carry=["doc_id", "toxic"])
+
+    def fit(batches):
+        rows = pa.Table.from_batches(batches).sort_by("doc_id")
+        network = train([x.decode("utf-8", "ignore") for x in rows.column("excerpt").to_pylist()], rows.column("toxic").to_numpy().astype(np.float64), typical)
+        yield pa.RecordBatch.from_pydict({"network": [pickle.dumps(network)]})
+
+    return pickle.loads(cut.repartition(1).mapInArrow(fit, "network binary").first().network)
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, network: Network, text: str = "text", carry: list[str] | None = None) -> DataFrame:
