@@ -273,6 +273,30 @@ def test_neighbours_reach_a_recall_of_nine_tenths(spark):
     assert neighbours.nearest(spark, table.limit(0), table).count() == 0
 
 
+def test_neighbours_are_exact_and_each_slice_gives_only_the_nearest(spark, monkeypatch):
+    found = []
+
+    def counted(*args, search=neighbours.search_slices):
+        found.append(search(*args))
+        return found[-1]
+
+    monkeypatch.setattr(neighbours, "search_slices", counted)
+    monkeypatch.setattr(neighbours, "SLICES", 3)
+    monkeypatch.setattr(neighbours, "QUERIES", 15)
+    draw = np.random.default_rng(6)
+    vectors = draw.standard_normal((4000, 48)).astype(np.float32)
+    vectors[2000:] += 20 * draw.standard_normal((5, 48)).astype(np.float32)[draw.integers(5, size=2000)]  # far groups
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = {}
+    for r in neighbours.nearest(spark, table, table.where("vec_id % 100 = 0"), leaf=100).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for query in range(0, 4000, 100):
+        distance = ((vectors.astype(float) - vectors[query].astype(float)) ** 2).sum(axis=1)
+        distance[query] = np.inf
+        assert got[query] == np.lexsort((np.arange(4000), distance))[:10].tolist()
+    assert found[0].count() <= 3 * 11 * 40
+
+
 def test_quality_tells_noise_from_text(spark, empty):
     draw = random.Random(4)
     texts = [(i, words(i, 60, 30), "en") for i in range(60)]
