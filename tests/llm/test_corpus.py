@@ -381,6 +381,25 @@ def test_perplexities_match_a_plain_model(spark):
         assert got.keys() == want.keys() and all(abs(got[i] / want[i] - 1) < 1e-4 for i in want)
 
 
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_perplexities_match_a_plain_model_of_other_orders(spark, order):
+    texts = [words(i, 30, 12) for i in range(8)]
+    docs = spark.createDataFrame([(i, x, "en", i < 2) for i, x in enumerate(texts)], "doc_id long, text string, lang string, held boolean")
+    every, rest = plain_kneser_ney([x.split() for x in texts], order)[0], plain_kneser_ney([x.split() for x in texts[2:]], order)[0]
+    model, unknown = quality.kneser_ney(spark, quality.count_runs(docs, order), order)
+    got = {r.doc_id: r.perplexity for r in quality.perplexities(spark, docs, model, unknown, order, 20).collect()}
+    for i, text in enumerate(texts):
+        own = ["<"] * (order - 1) + text.split() + [">"]
+        chances = [(rest if i < 2 else every)(tuple(own[at - order + 1:at + 1])) for at in range(order - 1, len(own))]
+        assert abs(got[i] / np.exp(-np.mean(np.log(chances))) - 1) < 1e-4
+
+
+def test_runs_of_words_travel_as_arrays(spark):
+    table = spark.createDataFrame([(words(i, 200), "en", False) for i in range(50)], "text string, lang string, held boolean").coalesce(1)
+    counts = quality.count_runs(table, 3)
+    assert counts.count() <= quality.count_shards(spark)  # not a row for each of about 10,000 runs
+
+
 def test_toxicity_learns_words_and_finds_them_anywhere(spark, empty):
     bad = ["grumfix", "blortish", "snarvle"]  # invented insults
     draw = random.Random(9)
